@@ -36,9 +36,7 @@ def shared_dir(spark: SparkSession) -> str:
     path go below it, because it is the one location every executor can
     reach.  The setting must come from the cluster configuration.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"

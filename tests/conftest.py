@@ -37,10 +37,10 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         # Tests run on one machine, so a local folder stands in for the
         # cluster's shared checkpoint folder.
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "shared"))
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "shared"))
     yield session
     session.stop()
 
