@@ -61,11 +61,11 @@ def answers_match(a: Column, b: Column, a_type: T.DataType, b_type: T.DataType)
     return answer_key(a, a_type, b_type).eqNullSafe(answer_key(b, b_type, a_type))
 
 
-def _types(df: DataFrame) -> dict[str, T.DataType]:
+def column_types(df: DataFrame) -> dict[str, T.DataType]:
     return {f.name: f.dataType for f in df.schema.fields}
 
 
-def _answer_counts(
+def answer_counts(
     df: DataFrame,
     other: DataFrame,
     key: str,
@@ -77,7 +77,7 @@ def _answer_counts(
     Variable index 0 is a row counter (answer always null), so the same join
     that counts matching answers also counts pairs.
     """
-    own_t, other_t = _types(df), _types(other)
+    own_t, other_t = column_types(df), column_types(other)
     entries = [F.struct(F.lit(0).alias("var_idx"), F.lit(None).cast("string").alias("answer"))]
     for i, v in enumerate(variables, start=1):
         norm = answer_key(F.col(v), own_t[v], other_t[v])
@@ -99,8 +99,8 @@ def _pair_products(
     if not match_null_keys:
         main = main.where(F.col(key).isNotNull())
         revisits = revisits.where(F.col(key).isNotNull())
-    m = _answer_counts(main, revisits, key, variables, main_groups).alias("m")
-    r = _answer_counts(revisits, main, key, variables, revisit_groups).alias("r")
+    m = answer_counts(main, revisits, key, variables, main_groups).alias("m")
+    r = answer_counts(revisits, main, key, variables, revisit_groups).alias("r")
     cond = (
         F.col("m.hh").eqNullSafe(F.col("r.hh"))
         & (F.col("m.var_idx") == F.col("r.var_idx"))
@@ -320,7 +320,7 @@ def compare_detail(
     a missing part, or ``N/A`` when those columns are absent.
     """
     vars_ = compared_variables(main, revisits, variables)
-    mt, rt = _types(main), _types(revisits)
+    mt, rt = column_types(main), column_types(revisits)
     has_area = "lga" in main.columns and "village" in main.columns
     main_cols = list(dict.fromkeys(vars_ + (["lga", "village"] if has_area else []) + list(extra_main)))
     rev_cols = list(dict.fromkeys(vars_ + list(extra_revisit)))
