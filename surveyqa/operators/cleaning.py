@@ -118,7 +118,13 @@ def coverage_by(df: DataFrame, groups: Sequence[str], key: str = KEY) -> DataFra
 
 
 def duplicate_groups(df: DataFrame, key: str = KEY) -> DataFrame:
-    """One row per repeated key: rows, distinct forms, first row, LGAs, enumerators."""
+    """One row per repeated key: rows, distinct forms, first row, LGAs, enumerators.
+
+    Rows of keys seen once are dropped first (a cheap count per key), so the
+    set-collecting aggregation only sees the repeated households.
+    """
+    repeated = key_counts(df, key).where(F.col("_rows") > 1).select("_key")
+    df = df.join(repeated, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
     g = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("submission_uuid").alias("distinct_forms"),

@@ -99,6 +99,11 @@ def _pair_products(
     if not match_null_keys:
         main = main.where(F.col(key).isNotNull())
         revisits = revisits.where(F.col(key).isNotNull())
+    # Only households that were revisited can pair.  Keeping those main rows
+    # first (about one in ten) shuffles each main row once, narrow, instead
+    # of shuffling one unpivoted row per variable for every main row.
+    revisited = revisits.select(F.col(key).alias("_rk")).distinct()
+    main = main.join(revisited, F.col(key).eqNullSafe(F.col("_rk")), "left_semi")
     m = answer_counts(main, revisits, key, variables, main_groups).alias("m")
     r = answer_counts(revisits, main, key, variables, revisit_groups).alias("r")
     cond = (

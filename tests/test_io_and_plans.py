@@ -82,8 +82,8 @@ def test_agreement_runs_without_python_and_pair_rows(spark):
     rev = read_table(spark, tables_dir("sf0.001"), "revisits")
     plan = C.agreement_by_variable(main, rev)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
-    # The one join is between the two answer-count aggregates.
-    assert plan.count("Join") == 1
+    # Two joins: main rows to the revisited ids, then answer counts to answer counts.
+    assert plan.count("Join") == 2 and "LeftSemi" in plan
 
 
 def test_first_per_household_limits_before_the_shuffle(spark):
