@@ -26,23 +26,28 @@ STATE_SCHEMA = "first_row_id long"
 
 
 def _alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frame = pd.concat(list(batches), ignore_index=True).sort_values(["submitted_at", "row_id"], kind="stable")
+    frames = list(batches)
+    frame = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if len(frame) == 1 and not state.exists:
+        # The common case: a household's first form; remember it, no alert.
+        state.update((int(frame["row_id"].iat[0]),))
+        return
+    frame = frame.sort_values(["submitted_at", "row_id"], kind="stable")
     if state.exists:
         first = int(state.get[0])
         alerts = frame
     else:
-        first = int(frame["row_id"].iloc[0])
+        first = int(frame["row_id"].iat[0])
         alerts = frame.iloc[1:]
         state.update((first,))
-    if len(alerts):
-        yield pd.DataFrame(
-            {
-                "row_id": alerts["row_id"].astype("int64"),
-                "household_id": alerts["household_id"],
-                "submitted_at": alerts["submitted_at"],
-                "first_row_id": first,
-            }
-        )
+    yield pd.DataFrame(
+        {
+            "row_id": alerts["row_id"].astype("int64").to_numpy(),
+            "household_id": alerts["household_id"].to_numpy(),
+            "submitted_at": alerts["submitted_at"].to_numpy(),
+            "first_row_id": first,
+        }
+    )
 
 
 def duplicate_alerts(stream: DataFrame, key: str = "household_id") -> DataFrame:
