@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyqa.functions.predicates import Condition, combine, eligible_interview, equals_param
-from surveyqa.functions.text import joined_label
+from surveyqa.functions.text import joined_label, normalized_name, strip_space
 from surveyqa.operators.ordering import global_positions
 
 KEY = "household_id"
@@ -174,3 +174,43 @@ def clean_submissions(df: DataFrame, key: str = KEY) -> DataFrame:
     flagged = village_label(flag_duplicates(df, key))
     rest = [c for c in flagged.columns if c not in ("is_duplicate", "village_label")]
     return flagged.select("is_duplicate", "village_label", *rest)
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def late_arrivals(df: DataFrame, late_days: int = 1, very_late_days: int = 10) -> DataFrame:
+    """Per interview day and LGA: forms, forms received ``late_days`` or more
+    after the interview, forms received more than ``very_late_days`` after,
+    and the longest delay in hours — to chase devices that sync late."""
+    delay = F.timestamp_diff("MICROSECOND", F.col("interviewed_at"), F.col("submitted_at"))
+    return df.groupBy(F.to_date("interviewed_at").alias("interview_date"), "lga").agg(
+        F.count(F.lit(1)).alias("submissions"),
+        F.count_if(delay >= F.lit(late_days * DAY_MICROS)).alias("late"),
+        F.count_if(delay > F.lit(very_late_days * DAY_MICROS)).alias("very_late"),
+        (F.max(delay) / F.lit(3_600_000_000.0)).alias("max_delay_hours"),
+    )
+
+
+def id_spelling_clashes(df: DataFrame, key: str = KEY) -> DataFrame:
+    """Household ids that differ only in case or outer white space.
+
+    The exact duplicate flag treats ``ab-1`` and ``AB-1 `` as different
+    households; this lists such groups with their spellings and forms.
+    """
+    norm = F.upper(strip_space(F.col(key)))
+    g = df.where(F.col(key).isNotNull()).groupBy(norm.alias("normalized_id")).agg(
+        F.array_sort(F.collect_set(key)).alias("spellings"),
+        F.count(F.lit(1)).alias("forms"),
+    )
+    return g.where(F.size("spellings") > 1)
+
+
+def enumerator_daily_load(df: DataFrame, key: str = KEY) -> DataFrame:
+    """Per enumerator and interview day: forms, distinct villages (names
+    compared after stripping and ignoring case) and distinct households."""
+    return df.groupBy("enumerator_id", F.to_date("interviewed_at").alias("interview_date")).agg(
+        F.count(F.lit(1)).alias("submissions"),
+        F.count_distinct(normalized_name("village")).alias("villages"),
+        F.count_distinct(F.col(key)).alias("households"),
+    )

@@ -372,3 +372,27 @@ def orphan_revisits(main: DataFrame, revisits: DataFrame, key: str = "household_
     """Revisits whose household id matches no main-survey id (null matches null)."""
     ids = main.select(F.col(key).alias("main_key")).distinct()
     return revisits.join(ids, revisits[key].eqNullSafe(ids["main_key"]), "left_anti")
+
+
+def revisit_timeliness(
+    main: DataFrame, revisits: DataFrame, planned_lag_hours: float = 48.0, late_after_hours: float = 72.0,
+    key: str = "household_id",
+) -> DataFrame:
+    """Per checker: revisits, revisits of a known household, mean hours from
+    the household's first interview to the revisit, and late revisits.
+
+    The main survey is reduced to one row per household (its first
+    interview) before the join, so the join key is unique on that side.
+    """
+    first = main.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hh")).agg(
+        F.min("interviewed_at").alias("_first")
+    )
+    joined = revisits.join(first, F.col(key) == F.col("_hh"), "left")
+    lag = F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("revisited_at")) / F.lit(3_600_000_000.0)
+    return joined.groupBy("checker_id").agg(
+        F.count(F.lit(1)).alias("revisits"),
+        F.count(F.col("_hh")).alias("matched"),
+        F.avg(lag).alias("mean_lag_hours"),
+        F.count_if(lag > F.lit(late_after_hours)).alias("late"),
+        F.avg(F.abs(lag - F.lit(planned_lag_hours))).alias("mean_gap_from_plan_hours"),
+    )

@@ -131,6 +131,21 @@ def approx_households_by_lga_report(spark: SparkSession, tables_dir: str) -> Dat
     return K.approx_households(_submissions(spark, tables_dir), ["lga"])
 
 
+def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forms received a day or more, and over ten days, after the interview."""
+    return K.late_arrivals(_submissions(spark, tables_dir))
+
+
+def id_spelling_clashes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Household ids differing only in case or outer spaces."""
+    return K.id_spelling_clashes(_submissions(spark, tables_dir))
+
+
+def enumerator_daily_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forms, villages and households per enumerator and day."""
+    return K.enumerator_daily_load(_submissions(spark, tables_dir))
+
+
 def clean_submissions(spark: SparkSession, submissions_path: str, out_dir: str) -> DataFrame:
     """The cleaning job: label, flag, write the cleaned table and coverage counts.
 

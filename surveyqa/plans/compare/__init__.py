@@ -106,6 +106,12 @@ def orphan_revisits_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.orphan_revisits(main, rev).select("row_id", "household_id", "checker_id")
 
 
+def revisit_timeliness_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per checker: revisits, known households, lag after the first interview."""
+    main, rev = _tables(spark, tables_dir)
+    return C.revisit_timeliness(main, rev)
+
+
 def compare_revisits(
     spark: SparkSession,
     submissions_path: str,

@@ -62,6 +62,11 @@ def point_clusters_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.point_clusters(_points(spark, tables_dir))
 
 
+def suspect_positions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Households with missing, zero or swapped GPS positions."""
+    return G.suspect_positions(_points(spark, tables_dir))
+
+
 def household_map_layer(spark: SparkSession, points_path: str, out_dir: str, cell_degrees: float = 0.01) -> DataFrame:
     """The map-layer job for every LGA.
 
