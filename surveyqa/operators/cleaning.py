@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from surveyqa.functions.predicates import Condition, combine, eligible_interview, equals_param
 from surveyqa.functions.text import joined_label, normalized_name, strip_space
 from surveyqa.operators.ordering import global_positions
+from surveyqa.operators.skew import salted_join
 
 KEY = "household_id"
 
@@ -43,15 +44,14 @@ def key_counts(df: DataFrame, key: str = KEY) -> DataFrame:
 def flag_duplicates(df: DataFrame, key: str = KEY) -> DataFrame:
     """Add ``is_duplicate``: another row has the same key (first occurrences too).
 
-    Only keys seen more than once are joined back; adaptive execution
-    broadcasts that list when it turns out small and otherwise splits the
-    partitions of a heavily repeated key.  Without the key column nothing is
-    flagged.
+    Only keys seen more than once are joined back, with heavily repeated
+    keys spread over several tasks (:func:`surveyqa.operators.skew.salted_join`).
+    Without the key column nothing is flagged.
     """
     if key not in df.columns:
         return df.withColumn("is_duplicate", F.lit(False))
     repeated = key_counts(df, key).where(F.col("_rows") > 1).select("_key", F.lit(True).alias("_hit"))
-    joined = df.join(repeated, F.col(key).eqNullSafe(F.col("_key")), "left")
+    joined = salted_join(df, repeated, key, "_key", "left")
     flag = F.coalesce(F.col("_hit"), F.lit(False)).alias("is_duplicate")
     return joined.select(*[F.col(c) for c in df.columns], flag)
 
@@ -124,7 +124,7 @@ def duplicate_groups(df: DataFrame, key: str = KEY) -> DataFrame:
     set-collecting aggregation only sees the repeated households.
     """
     repeated = key_counts(df, key).where(F.col("_rows") > 1).select("_key")
-    df = df.join(repeated, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+    df = salted_join(df, repeated, key, "_key", "left_semi")
     g = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("submission_uuid").alias("distinct_forms"),

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from surveyqa.functions.predicates import equals_param
 from surveyqa.functions.text import joined_label, normalized_name, percent_text, value_text
+from surveyqa.operators.skew import salted_join
 
 DEFAULT_VARIABLES = ("people", "sleeping_spaces", "nets_hung", "nets_not_hung", "nets_ok")
 DEFAULT_THRESHOLD = 96.0
@@ -103,7 +104,7 @@ def _pair_products(
     # first (about one in ten) shuffles each main row once, narrow, instead
     # of shuffling one unpivoted row per variable for every main row.
     revisited = revisits.select(F.col(key).alias("_rk")).distinct()
-    main = main.join(revisited, F.col(key).eqNullSafe(F.col("_rk")), "left_semi")
+    main = salted_join(main, revisited, key, "_rk", "left_semi")
     m = answer_counts(main, revisits, key, variables, main_groups).alias("m")
     r = answer_counts(revisits, main, key, variables, revisit_groups).alias("r")
     cond = (
@@ -289,8 +290,8 @@ def pair_visits(
     """One row per (main row, revisit row) of the same household.
 
     Main columns keep their names; revisit columns get a ``revisit_`` prefix.
-    A household that holds many rows on both sides is spread over several
-    tasks by adaptive execution's skew-join splitting.
+    A household holding many main rows is spread over several tasks, its
+    revisits copied to each (:func:`surveyqa.operators.skew.salted_join`).
     """
     main = _filter_main(main, lga)
     m = main.select(
@@ -301,12 +302,10 @@ def pair_visits(
         F.col("row_id").alias("revisit_row_id"), F.col(key).alias("revisit_household_id"),
         *[F.col(c).alias(f"revisit_{c}") for c in revisit_columns],
     ).alias("r")
-    cond = (
-        F.col("household_id").eqNullSafe(F.col("revisit_household_id"))
-        if match_null_keys
-        else F.col("household_id") == F.col("revisit_household_id")
+    pairs = salted_join(
+        m, r, "household_id", "revisit_household_id", "inner", salt_from="main_row_id", null_safe=match_null_keys
     )
-    return m.join(r, cond, "inner").drop("revisit_household_id")
+    return pairs.drop("revisit_household_id")
 
 
 def compare_detail(
@@ -371,7 +370,7 @@ def mismatched_answers(
 def orphan_revisits(main: DataFrame, revisits: DataFrame, key: str = "household_id") -> DataFrame:
     """Revisits whose household id matches no main-survey id (null matches null)."""
     ids = main.select(F.col(key).alias("main_key")).distinct()
-    return revisits.join(ids, revisits[key].eqNullSafe(ids["main_key"]), "left_anti")
+    return salted_join(revisits, ids, key, "main_key", "left_anti")
 
 
 def revisit_timeliness(
@@ -387,7 +386,7 @@ def revisit_timeliness(
     first = main.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hh")).agg(
         F.min("interviewed_at").alias("_first")
     )
-    joined = revisits.join(first, F.col(key) == F.col("_hh"), "left")
+    joined = salted_join(revisits, first, key, "_hh", "left", null_safe=False)
     lag = F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("revisited_at")) / F.lit(3_600_000_000.0)
     return joined.groupBy("checker_id").agg(
         F.count(F.lit(1)).alias("revisits"),

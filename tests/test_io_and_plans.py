@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import importlib
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 import fixtures
-from conftest import tables_dir
+from conftest import assert_same, duck, tables_dir
 from surveyqa.operators import cleaning as K
 from surveyqa.operators import compare as C
+from surveyqa.operators import skew
 from surveyqa.operators.ordering import global_positions, positions_in_groups
 from surveyqa.plans import cleaning as cleaning_plans
 from surveyqa.sources.csv_sink import export_csv, read_back_text
@@ -82,8 +85,11 @@ def test_agreement_runs_without_python_and_pair_rows(spark):
     rev = read_table(spark, tables_dir("sf0.001"), "revisits")
     plan = C.agreement_by_variable(main, rev)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
-    # Two joins: main rows to the revisited ids, then answer counts to answer counts.
-    assert plan.count("Join") == 2 and "LeftSemi" in plan
+    # Main rows meet the revisited ids (a semi-join, with two broadcast
+    # joins tagging heavy keys), then answer counts meet answer counts.
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert len(joins) == 4 and "LeftSemi" in plan
+    assert sum("var_idx" in line for line in joins) == 1
 
 
 def test_first_per_household_limits_before_the_shuffle(spark):
@@ -105,3 +111,23 @@ def test_fixture_repartitioning_changes_nothing(spark):
     a = sorted(K.flag_duplicates(s).select("row_id", "is_duplicate").collect())
     b = sorted(K.flag_duplicates(s.repartition(5)).select("row_id", "is_duplicate").collect())
     assert a == b
+
+
+@pytest.mark.parametrize(
+    "module, name",
+    [("cleaning", "flag_duplicates"), ("cleaning", "duplicate_groups"), ("compare", "pair_visits"),
+     ("compare", "agreement_by_variable"), ("compare", "orphan_revisits"), ("compare", "revisit_timeliness")],
+)
+def test_heavy_keys_split_without_changing_results(spark, monkeypatch, module, name):
+    # With a threshold of two rows nearly every key counts as heavy and is salted.
+    monkeypatch.setattr(skew, "HEAVY_ROWS", 2)
+    monkeypatch.setattr(skew, "SALTS", 3)
+    m = importlib.import_module(f"surveyqa.plans.{module}")
+    d = tables_dir("odd")
+    assert_same(getattr(m, f"{name}_report")(spark, d), duck(d), m.reference_sql(name))
+
+
+def test_heavy_key_table_is_broadcast(spark):
+    s = read_table(spark, tables_dir("sf0.001"), "submissions")
+    plan = K.flag_duplicates(s)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan and "xxhash64" in plan
