@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from surveyqa.functions.predicates import Condition, combine, eligible_interview, equals_param
 from surveyqa.functions.text import joined_label, normalized_name, strip_space
 from surveyqa.operators.ordering import global_positions
-from surveyqa.operators.skew import salted_join
+from surveyqa.operators.skew import heavy_from_counts, salted_join
 
 KEY = "household_id"
 
@@ -50,8 +50,10 @@ def flag_duplicates(df: DataFrame, key: str = KEY) -> DataFrame:
     """
     if key not in df.columns:
         return df.withColumn("is_duplicate", F.lit(False))
-    repeated = key_counts(df, key).where(F.col("_rows") > 1).select("_key", F.lit(True).alias("_hit"))
-    joined = salted_join(df, repeated, key, "_key", "left")
+    counts = key_counts(df, key)
+    repeated = counts.where(F.col("_rows") > 1).select("_key", F.lit(True).alias("_hit"))
+    heavy = heavy_from_counts(counts, "_key", "_rows")
+    joined = salted_join(df, repeated, key, "_key", "left", heavy=heavy)
     flag = F.coalesce(F.col("_hit"), F.lit(False)).alias("is_duplicate")
     return joined.select(*[F.col(c) for c in df.columns], flag)
 
@@ -123,8 +125,9 @@ def duplicate_groups(df: DataFrame, key: str = KEY) -> DataFrame:
     Rows of keys seen once are dropped first (a cheap count per key), so the
     set-collecting aggregation only sees the repeated households.
     """
-    repeated = key_counts(df, key).where(F.col("_rows") > 1).select("_key")
-    df = salted_join(df, repeated, key, "_key", "left_semi")
+    counts = key_counts(df, key)
+    repeated = counts.where(F.col("_rows") > 1).select("_key")
+    df = salted_join(df, repeated, key, "_key", "left_semi", heavy=heavy_from_counts(counts, "_key", "_rows"))
     g = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("submission_uuid").alias("distinct_forms"),

@@ -34,6 +34,14 @@ def heavy_keys(df: DataFrame, key: str, min_rows: int | None = None) -> DataFram
     return counts.where(F.col("_n") >= min_rows).select("_heavy_key", F.lit(True).alias("_is_heavy"))
 
 
+def heavy_from_counts(counts: DataFrame, key: str, rows: str, min_rows: int | None = None) -> DataFrame:
+    """Heavy keys taken from an existing table of rows per key."""
+    min_rows = HEAVY_ROWS if min_rows is None else min_rows
+    return counts.where(F.col(rows) >= min_rows).select(
+        F.col(key).alias("_heavy_key"), F.lit(True).alias("_is_heavy")
+    )
+
+
 def _tag(df: DataFrame, key: str, heavy: DataFrame) -> DataFrame:
     tagged = df.join(F.broadcast(heavy), F.col(key).eqNullSafe(F.col("_heavy_key")), "left")
     return tagged.drop("_heavy_key").withColumn("_is_heavy", F.coalesce(F.col("_is_heavy"), F.lit(False)))
@@ -49,15 +57,19 @@ def salted_join(
     min_rows: int | None = None,
     salts: int | None = None,
     null_safe: bool = True,
+    heavy: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``big_key = small_key``, splitting heavy keys.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti`` (rows of
     ``big`` are kept or matched; ``small``'s rows are copied per salt).
     ``salt_from`` names a column of ``big`` whose hash picks a row's salt.
+    ``heavy`` may pass in the heavy keys when the caller already counted
+    ``big``'s keys (see :func:`heavy_from_counts`).
     """
     salts = SALTS if salts is None else salts
-    heavy = heavy_keys(big, big_key, min_rows)
+    if heavy is None:
+        heavy = heavy_keys(big, big_key, min_rows)
     b = _tag(big, big_key, heavy)
     b = b.withColumn(
         "_salt",

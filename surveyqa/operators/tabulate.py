@@ -80,7 +80,12 @@ def cross_tab(
     return kept.groupBy(index).agg(*cells)
 
 
-def _with_percent(counts: DataFrame, groups: Sequence[str], decimals: int = 2) -> DataFrame:
+def percent_of_total(counts: DataFrame, groups: Sequence[str], decimals: int = 2) -> DataFrame:
+    """Add ``percentage``: each ``frequency`` as a share of its group's total,
+    rounded half to even and printed with ``decimals`` places.
+
+    The window runs over aggregated rows (one per answer), not over forms.
+    """
     total = F.sum("frequency").over(Window.partitionBy(*groups))
     pct = round_half_even(F.col("frequency") / total * F.lit(100.0), decimals)
     return counts.withColumn("percentage", percent_text(pct, decimals))
@@ -113,7 +118,7 @@ def frequency_table(
     Total row is always present (0 when nothing was answered).
     """
     kept = first_per_household(filter_lga(df, lga), key)
-    rows = _with_percent(_answer_counts(kept, variable), [])
+    rows = percent_of_total(_answer_counts(kept, variable), [])
     total = rows.agg(
         F.lit("Total").alias("answer"), F.lit(True).alias("is_total"),
         F.coalesce(F.sum("frequency"), F.lit(0)).cast("long").alias("frequency"),
@@ -143,7 +148,7 @@ def frequency_by_lga(df: DataFrame, variable: str = "nets_ok", key: str = KEY) -
     scoped = df.where(F.col("lga").isNotNull())
     w = Window.partitionBy("lga", key).orderBy("row_id")
     kept = scoped.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    rows = _with_percent(_answer_counts(kept, variable, ["lga"]), ["lga"])
+    rows = percent_of_total(_answer_counts(kept, variable, ["lga"]), ["lga"])
     return rows.select("lga", "answer", "frequency", "percentage")
 
 
@@ -164,4 +169,4 @@ def frequency_tables(
     entries = [F.struct(F.lit(v).alias("variable"), F.col(v).cast("string").alias("answer")) for v in variables]
     long = kept.select(F.inline(F.array(*entries))).where(F.col("answer").isNotNull())
     counts = long.groupBy("variable", "answer").agg(F.count(F.lit(1)).alias("frequency"))
-    return _with_totals(_with_percent(counts, ["variable"]), ["variable"])
+    return _with_totals(percent_of_total(counts, ["variable"]), ["variable"])
