@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from surveyqa.operators import deployment as Dp
 from surveyqa.plans.common import busiest, read_sql
