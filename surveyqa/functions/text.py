@@ -112,3 +112,13 @@ def round_half_even(x: str | Column, decimals: int) -> Column:
     """Round a double to ``decimals`` places, halves to even on its binary value."""
     scale = float(10**decimals)
     return F.rint(col_of(x) * F.lit(scale)) / F.lit(scale)
+
+
+def thousands_text(x: str | Column) -> Column:
+    """A whole number with thousands separators ('12,345'), for summaries."""
+    return F.format_number(col_of(x).cast("long"), 0)
+
+
+def signed_text(x: str | Column) -> Column:
+    """A whole number with its sign ('+1', '-1'), as comparison scores are shown."""
+    return F.format_string("%+d", col_of(x).cast("int"))

@@ -114,6 +114,21 @@ def coverage_counts(df: DataFrame, lga: str | Column | None = None, key: str = K
     return filter_lga(df, lga).agg(*coverage_aggs(key))
 
 
+def total_submissions(df: DataFrame, lga: str | Column | None = None) -> DataFrame:
+    """One row: the number of forms (of one LGA, or all)."""
+    return coverage_counts(df, lga).select("total_submissions")
+
+
+def valid_submissions(df: DataFrame, lga: str | Column | None = None, key: str = KEY) -> DataFrame:
+    """One row: distinct present household ids."""
+    return coverage_counts(df, lga, key).select("valid_submissions")
+
+
+def duplicate_count(df: DataFrame, lga: str | Column | None = None, key: str = KEY) -> DataFrame:
+    """One row: surplus forms of repeated present ids (rows minus distinct ids)."""
+    return coverage_counts(df, lga, key).select("duplicate_count")
+
+
 def coverage_by(df: DataFrame, groups: Sequence[str], key: str = KEY) -> DataFrame:
     """Coverage counts per group value (a missing value is its own group)."""
     return df.groupBy(*groups).agg(*coverage_aggs(key))

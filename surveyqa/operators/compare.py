@@ -142,6 +142,11 @@ def _per_variable(sums: DataFrame, variables: list[str], groups: Sequence[str])
     return sums.select(*groups, F.col("pairs").cast("long").alias("pairs"), F.inline(F.array(*entries)))
 
 
+def score_of(match: Column) -> Column:
+    """+1 for a matching answer, -1 otherwise."""
+    return F.when(match, F.lit(1)).otherwise(F.lit(-1))
+
+
 def rate(matches: Column, total: Column) -> Column:
     """100 * matches / total, unrounded; 0 when there is nothing to compare."""
     return F.coalesce(F.try_divide(F.lit(100.0) * matches, total.cast("double")), F.lit(0.0))
@@ -347,7 +352,7 @@ def compare_detail(
         *[F.col(c) for c in extra_main], *[F.col(f"revisit_{c}") for c in extra_revisit],
         F.inline(F.array(*entries)),
     )
-    return out.withColumn("score", F.when(F.col("match"), F.lit(1)).otherwise(F.lit(-1)))
+    return out.withColumn("score", score_of(F.col("match")))
 
 
 def mismatched_answers(

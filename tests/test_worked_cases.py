@@ -209,3 +209,15 @@ def test_int32_bound_is_strict(spark):
     assert narrowing_plan(df).first().to_type == "BIGINT"
     df = spark.createDataFrame([(2147483646,), (1,)], T.StructType([T.StructField("x", T.LongType())]))
     assert narrowing_plan(df).first().to_type == "INT"
+
+
+def test_single_counts_and_display_formats(spark):
+    from surveyqa.functions.text import signed_text, thousands_text
+
+    s = fixtures.submissions(spark)
+    assert K.total_submissions(s).first()[0] == 8
+    assert K.valid_submissions(s, "North").first()[0] == 2
+    assert K.duplicate_count(s).first()[0] == 2
+    df = spark.createDataFrame([(1234567, 1), (5, -1)], "n long, s int")
+    got = [tuple(r) for r in df.select(thousands_text("n"), signed_text("s")).collect()]
+    assert got == [("1,234,567", "+1"), ("5", "-1")]
