@@ -89,12 +89,13 @@ def preview_rows(
 ) -> DataFrame:
     """The first ``n`` rows of an LGA in household order, with ``position``.
 
-    ``orderBy().limit()`` runs as a per-partition top-n and a merge of at
-    most ``n`` rows per task, never a full sort.
+    ``orderBy().limit(n)`` would merge every input partition's top ``n`` in a
+    single task — on a large table that is the whole LGA.  Instead the rows
+    are range-sorted across tasks, numbered with per-partition offsets and
+    cut at ``n``; no task holds more than its own range.
     """
-    top = filter_lga(df, lga).orderBy(*household_order(key, order)).limit(n)
-    w = Window.orderBy(*household_order(key, order))
-    return top.withColumn("position", F.row_number().over(w).cast("long"))
+    numbered = global_positions(filter_lga(df, lga), household_order(key, order))
+    return numbered.where(F.col("position") <= n)
 
 
 def coverage_aggs(key: str = KEY) -> list[Column]:

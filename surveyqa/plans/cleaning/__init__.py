@@ -68,7 +68,8 @@ def preview_rows_report(
 ) -> DataFrame:
     """The first ``n`` submissions of one LGA in household order."""
     df = _submissions(spark, tables_dir)
-    return K.preview_rows(df, _lga(df, lga), n).select("row_id", "household_id", "position")
+    rows = df.select("row_id", "household_id", "lga")
+    return K.preview_rows(rows, _lga(df, lga), n).select("row_id", "household_id", "position")
 
 
 def coverage_counts_report(

@@ -221,3 +221,8 @@ def test_single_counts_and_display_formats(spark):
     df = spark.createDataFrame([(1234567, 1), (5, -1)], "n long, s int")
     got = [tuple(r) for r in df.select(thousands_text("n"), signed_text("s")).collect()]
     assert got == [("1,234,567", "+1"), ("5", "-1")]
+
+
+def test_preview_cuts_at_n_in_household_order(spark):
+    out = K.preview_rows(fixtures.submissions(spark), None, n=3).orderBy("position").collect()
+    assert [(r.row_id, r.position) for r in out] == [(2, 1), (1, 2), (3, 3)]
