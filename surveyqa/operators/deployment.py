@@ -342,3 +342,22 @@ def coverage_against_plan(
         (F.col("planned_villages") * plan.households_per_village).cast("long").alias("planned_households"),
         F.coalesce(F.col("reached_households"), F.lit(0)).cast("long").alias("reached_households"),
     )
+
+
+def unreached_villages(frame: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Frame villages no submission has reached yet, for re-deployment.
+
+    Names are matched after stripping outer white space and ignoring case,
+    as in :func:`coverage_against_plan`; one row per normalised (LGA, ward,
+    village) of the frame with the number of frame rows behind it.
+    """
+    f = frame.select(
+        normalized_name("lga").alias("lga"), normalized_name("ward").alias("ward"),
+        normalized_name("village").alias("village"),
+    ).where(F.col("lga").isNotNull() & F.col("village").isNotNull())
+    planned = f.groupBy("lga", "ward", "village").agg(F.count(F.lit(1)).alias("frame_rows"))
+    visited = submissions.select(
+        normalized_name("lga").alias("_vl"), normalized_name("village").alias("_vv")
+    ).where(F.col("_vl").isNotNull() & F.col("_vv").isNotNull()).distinct()
+    cond = (F.col("lga") == F.col("_vl")) & (F.col("village") == F.col("_vv"))
+    return planned.join(visited, cond, "left_anti")

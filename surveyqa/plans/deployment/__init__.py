@@ -104,6 +104,11 @@ def coverage_against_plan_report(spark: SparkSession, tables_dir: str) -> DataFr
     return Dp.coverage_against_plan(_frame(spark, tables_dir), read_table(spark, tables_dir, "submissions"))
 
 
+def unreached_villages_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frame villages without any submission so far."""
+    return Dp.unreached_villages(_frame(spark, tables_dir), read_table(spark, tables_dir, "submissions"))
+
+
 def plan_deployment(
     spark: SparkSession,
     frame_path: str,
