@@ -47,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
 
     s = sub.add_parser("ingest-workbooks", help="decode an upload log of .xlsx workbooks")
     s.add_argument("uploads"), s.add_argument("out")
+    s.add_argument("--folder", action="store_true", help="the input is a folder of .xlsx files")
 
     s = sub.add_parser("merge-workbooks", help="keep each file name's latest readable upload")
     s.add_argument("uploads"), s.add_argument("out"), s.add_argument("--previous")
@@ -85,9 +86,9 @@ def main(argv: list[str] | None = None) -> None:
 
         household_map_layer(spark, a.points, a.out, a.cell_degrees)
     elif a.job == "ingest-workbooks":
-        from surveyqa.plans.ingest import ingest_workbooks
+        from surveyqa.plans.ingest import ingest_workbook_folder, ingest_workbooks
 
-        ingest_workbooks(spark, a.uploads, a.out)
+        (ingest_workbook_folder if a.folder else ingest_workbooks)(spark, a.uploads, a.out)
     elif a.job == "merge-workbooks":
         from surveyqa.plans.ingest import merge_reuploaded_workbooks
 

@@ -20,7 +20,16 @@ def ingest_workbooks(spark: SparkSession, uploads_path: str, out_dir: str) -> Da
     so each workbook is decoded once (a lost executor's share is decoded
     again from the log).  Returns the rows read back.
     """
-    uploads = read_path(spark, uploads_path, "workbook_uploads")
+    return write_decoded(spark, read_path(spark, uploads_path, "workbook_uploads"), out_dir)
+
+
+def ingest_workbook_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Like :func:`ingest_workbooks`, for a folder of ``.xlsx`` files (one upload each)."""
+    return write_decoded(spark, W.read_workbook_folder(spark, folder), out_dir)
+
+
+def write_decoded(spark: SparkSession, uploads: DataFrame, out_dir: str) -> DataFrame:
+    """Decode an upload log once and write its rows, quarantine and status tables."""
     decoded = W.decode_uploads(uploads).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         W.decoded_rows(decoded).write.mode("errorifexists").parquet(f"{out_dir}/rows")
