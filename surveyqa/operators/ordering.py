@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from surveyqa.session import shared_dir
+
 # Rows of a group are cut into blocks of consecutive order values; one block
 # holds at most this many distinct order values, so no task sorts more.
 DEFAULT_BLOCK = 1 << 20
@@ -70,6 +72,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], position: str = "po
     partitions before it — one row per partition, small enough to broadcast.
     ``order`` must be a total order (end with a unique column).
     """
+    shared_dir(df.sparkSession)  # the checkpoint must go to the cluster's shared folder
     tagged = df.orderBy(*order).withColumn("_tag", F.monotonically_increasing_id())
     tagged = tagged.checkpoint(eager=True)
     part = F.shiftright(F.col("_tag"), 33)
