@@ -6,8 +6,13 @@ main survey is reduced once to counts per (household, variable, normalised
 answer) and stored, and each arriving revisit row is joined to those counts
 — a revisit answer contributes as many matches as there are main rows of the
 household with the same answer, and as many pairs as the household has main
-rows.  A streaming aggregation per revisit day sums them; the per-day state
-is tiny and survives restarts in the checkpoint.
+rows.
+
+Each micro-batch is joined in ``foreachBatch``, i.e. as an ordinary batch
+query: adaptive execution measures the micro-batch and broadcasts it when
+small, so the large stored counts are scanned, not shuffled, per batch.  The
+batch's per-day sums are written under its ``batch_id`` (a replay after a
+restart overwrites them), and the running table sums the per-batch rows.
 """
 
 from __future__ import annotations
@@ -27,7 +32,6 @@ from surveyqa.operators.compare import (
     rate,
 )
 from surveyqa.sources.tables import REVISITS
-from surveyqa.streaming.sinks import latest_values, write_update_log
 
 
 def read_revisits_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -60,7 +64,7 @@ def daily_agreement(
     variables: Sequence[str] = DEFAULT_VARIABLES,
     key: str = "household_id",
 ) -> DataFrame:
-    """Per revisit day: pairs, comparisons, matches (a streaming aggregation)."""
+    """Per revisit day: pairs, matches and comparisons of these revisits."""
     vars_ = compared_variables(main_schema_source, revisits, variables)
     dated = revisits.withColumn("revisit_date", F.to_date("revisited_at"))
     own_t, other_t = column_types(dated), column_types(main_schema_source)
@@ -83,22 +87,36 @@ def daily_agreement(
 
 
 def start_daily_agreement(
-    agreement: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
+    stream: DataFrame,
+    main_counts: DataFrame,
+    main_schema_source: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
 ) -> StreamingQuery:
-    """Run the per-day aggregation into an update log under ``out_dir``."""
-    writer = (
-        agreement.writeStream.outputMode("update")
-        .foreachBatch(write_update_log(out_dir))
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    """Run the per-day sums of every micro-batch into ``out_dir``."""
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        sums = daily_agreement(batch, main_counts, main_schema_source)
+        sums.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def agreement_by_day(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current per-day agreement table (days having pairs)."""
-    t = latest_values(spark, out_dir, ["revisit_date"]).where(F.col("pairs") > 0)
+    log = spark.read.schema(_SUMS_SCHEMA).parquet(out_dir)
+    t = log.groupBy("revisit_date").agg(
+        F.sum("pairs").cast("long").alias("pairs"),
+        F.sum("comparisons").cast("long").alias("comparisons"),
+        F.sum("matches").cast("long").alias("matches"),
+    ).where(F.col("pairs") > 0)
     return t.select(
         "revisit_date", "pairs", "comparisons", "matches",
         rate(F.col("matches"), F.col("comparisons")).alias("agreement_pct"),
     )
+
+
+_SUMS_SCHEMA = "revisit_date date, pairs long, matches long, comparisons long, batch_id long"

@@ -55,3 +55,33 @@ def test_running_coverage_counts_late_forms_on_their_day(spark):
         key=str,
     )
     assert got == [("2026-03-02", "North", 4, 2), ("2026-03-03", None, 1, 0)]
+
+
+def test_daily_agreement_stream_equals_batch_after_restart(spark):
+    from pyspark.sql import functions as F
+
+    from surveyqa.operators import compare as C
+    from surveyqa.sources.tables import REVISITS
+    from surveyqa.streaming import agreement as SA
+
+    root = tempfile.mkdtemp(prefix="surveyqa-stream-")
+    main = _forms(spark, [(1, "A", "N", 0, 1), (2, "A", "N", 0, 2), (3, None, "N", 0, 3), (4, "B", "N", 0, 4)])
+    main = main.withColumn("people", F.lit(3).cast("long")).withColumn("nets_ok", F.lit("Yes"))
+
+    def revisit(rid, hh, people, ok, day):
+        return (rid, hh, people, None, None, None, ok, "C3", T0 + dt.timedelta(days=day))
+
+    first = [revisit(1, "A", 3, " yes", 2), revisit(2, None, 4, "Yes", 2)]
+    second = [revisit(3, "B", 3, "No", 3), revisit(4, "A", None, "YES", 3)]
+    landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
+    counts = SA.store_main_counts(spark, main, spark.createDataFrame([], REVISITS), os.path.join(root, "counts"))
+    for rows in (first, second):
+        spark.createDataFrame(rows, REVISITS).coalesce(1).write.mode("append").parquet(landing)
+        SA.start_daily_agreement(
+            SA.read_revisits_stream(spark, landing), counts, main, out, os.path.join(root, "ckpt")
+        ).awaitTermination()
+    got = sorted(tuple(r) for r in SA.agreement_by_day(spark, out).select("revisit_date", "pairs", "matches").collect())
+    rev = spark.createDataFrame(first + second, REVISITS).withColumn("revisit_date", F.to_date("revisited_at"))
+    batch = C.pooled_by_group(C.agreement_by_group(main, rev, revisit_groups=["revisit_date"]), ["revisit_date"], 96)
+    want = sorted(tuple(r) for r in batch.select("revisit_date", "pairs", "matches").collect())
+    assert got == want and len(got) == 2
