@@ -131,3 +131,28 @@ def test_heavy_key_table_is_broadcast(spark):
     s = read_table(spark, tables_dir("sf0.001"), "submissions")
     plan = K.flag_duplicates(s)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastExchange" in plan and "xxhash64" in plan
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ward_positions_are_numbered_within_blocks(spark):
+    from surveyqa.operators import deployment as Dp
+
+    frame = read_table(spark, tables_dir("sf0.001"), "village_frame")
+    plan = _plan(Dp.schedule_rows(frame))
+    in_ward = [line for line in plan.splitlines() if "row_number" in line and "windowspecdefinition(lga" in line]
+    assert in_ward and all("_blk" in line for line in in_ward)
+
+
+def test_preview_has_no_single_task_top_n(spark):
+    s = read_table(spark, tables_dir("sf0.001"), "submissions")
+    plan = _plan(K.preview_rows(s.select("row_id", "household_id", "lga"), "Dolo", 10))
+    assert "TakeOrderedAndProject" not in plan
+
+
+def test_group_counts_aggregate_before_the_shuffle(spark):
+    s = read_table(spark, tables_dir("sf0.001"), "submissions")
+    plan = _plan(K.coverage_by(s, ["lga"]))
+    assert "partial_count" in plan
