@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import os
+import re
 import tempfile
 
 import pytest
@@ -142,7 +143,7 @@ def test_ward_positions_are_numbered_within_blocks(spark):
 
     frame = read_table(spark, tables_dir("sf0.001"), "village_frame")
     plan = _plan(Dp.schedule_rows(frame))
-    in_ward = [line for line in plan.splitlines() if "row_number" in line and "windowspecdefinition(lga" in line]
+    in_ward = [line for line in plan.splitlines() if re.search(r"row_number.*windowspecdefinition\(lga#\d+, ward#", line)]
     assert in_ward and all("_blk" in line for line in in_ward)
 
 
