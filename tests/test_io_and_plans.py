@@ -157,3 +157,30 @@ def test_group_counts_aggregate_before_the_shuffle(spark):
     s = read_table(spark, tables_dir("sf0.001"), "submissions")
     plan = _plan(K.coverage_by(s, ["lga"]))
     assert "partial_count" in plan
+
+
+def test_salting_spreads_a_key_holding_a_third_of_rows(spark, monkeypatch):
+    # Made-up table: 15,000 forms without a household id among 40,000.
+    df = spark.range(0, 40_000).select(
+        F.col("id").alias("row_id"),
+        F.when(F.col("id") % 8 < 3, F.lit(None)).otherwise(F.concat(F.lit("H"), F.col("id").cast("string"))).alias(
+            "household_id"
+        ),
+    )
+    monkeypatch.setattr(skew, "HEAVY_ROWS", 1_000)
+    monkeypatch.setattr(skew, "SALTS", 64)
+    saved = {k: spark.conf.get(k) for k in (
+        "spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold", "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    try:
+        flagged = K.flag_duplicates(df)
+        sizes = [r["n"] for r in flagged.groupBy(F.spark_partition_id().alias("p")).agg(F.count("*").alias("n")).collect()]
+        assert sum(sizes) == 40_000
+        # Unsalted, the task holding the missing id gets about 45% of the rows.
+        assert max(sizes) < 0.25 * 40_000
+        assert flagged.where("is_duplicate").count() == 15_000
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
