@@ -7,44 +7,53 @@ a row column, so a retried task computes the same salt) and the small side's
 rows of those keys are copied once per salt.  Light keys keep salt 0 and
 join as usual.
 
-Heavy keys are those with at least ``min_rows`` rows on the large side, so
-there are at most ``rows / min_rows`` of them; that bound is what makes the
-heavy-key table safe to broadcast.
+Heavy keys are those with at least ``HEAVY_ROWS`` rows on the large side, so
+there are at most ``rows / HEAVY_ROWS`` of them; that bound is what makes the
+heavy-key table safe to broadcast.  A heavy key gets one salt per
+``ROWS_PER_SALT`` rows (up to ``MAX_SALTS``), so each salted piece holds
+about that many rows however large the key, and the copies made of the
+small side total at most ``rows / ROWS_PER_SALT`` per small-side row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with at least this many rows on the large side is split.
 HEAVY_ROWS = 1_000_000
-# Number of tasks a heavy key is spread over.
-SALTS = 64
+# Rows of a heavy key per salted piece, and the most pieces one key gets.
+ROWS_PER_SALT = 1_000_000
+MAX_SALTS = 100_000
+
+
+def _salt_count(n: Column) -> Column:
+    pieces = F.ceil(n / F.lit(float(ROWS_PER_SALT)))
+    return F.least(F.greatest(pieces, F.lit(2)), F.lit(MAX_SALTS)).cast("int")
 
 
 def heavy_keys(df: DataFrame, key: str, min_rows: int | None = None) -> DataFrame:
-    """Keys of ``df`` holding at least ``min_rows`` rows, as ``(_heavy_key,)``.
+    """Keys of ``df`` holding at least ``min_rows`` rows, with their salt count,
+    as ``(_heavy_key, _salts)``.
 
     Counting is a partial (map-side) aggregation, so the heavy keys
     themselves never meet in one task.
     """
-    min_rows = HEAVY_ROWS if min_rows is None else min_rows
     counts = df.groupBy(F.col(key).alias("_heavy_key")).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") >= min_rows).select("_heavy_key", F.lit(True).alias("_is_heavy"))
+    return heavy_from_counts(counts, "_heavy_key", "_n", min_rows)
 
 
 def heavy_from_counts(counts: DataFrame, key: str, rows: str, min_rows: int | None = None) -> DataFrame:
-    """Heavy keys taken from an existing table of rows per key."""
+    """Heavy keys and their salt counts, from an existing table of rows per key."""
     min_rows = HEAVY_ROWS if min_rows is None else min_rows
     return counts.where(F.col(rows) >= min_rows).select(
-        F.col(key).alias("_heavy_key"), F.lit(True).alias("_is_heavy")
+        F.col(key).alias("_heavy_key"), _salt_count(F.col(rows)).alias("_salts")
     )
 
 
 def _tag(df: DataFrame, key: str, heavy: DataFrame) -> DataFrame:
     tagged = df.join(F.broadcast(heavy), F.col(key).eqNullSafe(F.col("_heavy_key")), "left")
-    return tagged.drop("_heavy_key").withColumn("_is_heavy", F.coalesce(F.col("_is_heavy"), F.lit(False)))
+    return tagged.drop("_heavy_key")
 
 
 def salted_join(
@@ -55,7 +64,6 @@ def salted_join(
     how: str = "inner",
     salt_from: str = "row_id",
     min_rows: int | None = None,
-    salts: int | None = None,
     null_safe: bool = True,
     heavy: DataFrame | None = None,
 ) -> DataFrame:
@@ -67,21 +75,25 @@ def salted_join(
     ``heavy`` may pass in the heavy keys when the caller already counted
     ``big``'s keys (see :func:`heavy_from_counts`).
     """
-    salts = SALTS if salts is None else salts
     if heavy is None:
         heavy = heavy_keys(big, big_key, min_rows)
     b = _tag(big, big_key, heavy)
     b = b.withColumn(
         "_salt",
-        F.when(F.col("_is_heavy"), F.pmod(F.xxhash64(F.col(salt_from)), F.lit(salts))).otherwise(F.lit(0)),
-    ).drop("_is_heavy")
+        F.when(
+            F.col("_salts").isNotNull(), F.pmod(F.xxhash64(F.col(salt_from)), F.col("_salts").cast("long"))
+        ).otherwise(F.lit(0).cast("long")),
+    ).drop("_salts")
     s = _tag(small, small_key, heavy)
     s = s.withColumn(
         "_salt_s",
         F.explode(
-            F.when(F.col("_is_heavy"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+            F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(
+                F.array(F.lit(0))
+            )
         ),
-    ).drop("_is_heavy")
+    ).drop("_salts")
+    s = s.withColumn("_salt_s", F.col("_salt_s").cast("long"))
     key_cond = F.col(big_key).eqNullSafe(F.col(small_key)) if null_safe else F.col(big_key) == F.col(small_key)
     joined = b.join(s, key_cond & (F.col("_salt") == F.col("_salt_s")), how)
     return joined.drop("_salt", "_salt_s")

@@ -122,7 +122,8 @@ def test_fixture_repartitioning_changes_nothing(spark):
 def test_heavy_keys_split_without_changing_results(spark, monkeypatch, module, name):
     # With a threshold of two rows nearly every key counts as heavy and is salted.
     monkeypatch.setattr(skew, "HEAVY_ROWS", 2)
-    monkeypatch.setattr(skew, "SALTS", 3)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 1)
+    monkeypatch.setattr(skew, "MAX_SALTS", 3)
     m = importlib.import_module(f"surveyqa.plans.{module}")
     d = tables_dir("odd")
     assert_same(getattr(m, f"{name}_report")(spark, d), duck(d), m.reference_sql(name))
@@ -168,7 +169,7 @@ def test_salting_spreads_a_key_holding_a_third_of_rows(spark, monkeypatch):
         ),
     )
     monkeypatch.setattr(skew, "HEAVY_ROWS", 1_000)
-    monkeypatch.setattr(skew, "SALTS", 64)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 250)
     saved = {k: spark.conf.get(k) for k in (
         "spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold", "spark.sql.shuffle.partitions")}
     spark.conf.set("spark.sql.adaptive.enabled", "false")
