@@ -122,3 +122,15 @@ def thousands_text(x: str | Column) -> Column:
 def signed_text(x: str | Column) -> Column:
     """A whole number with its sign ('+1', '-1'), as comparison scores are shown."""
     return F.format_string("%+d", col_of(x).cast("int"))
+
+
+def exact_mean(x: str | Column, scale: int = 15) -> Column:
+    """Mean of a floating column that does not depend on summation order.
+
+    Values are summed as decimals with ``scale`` places (exact, whatever the
+    order partial sums arrive in); the sum is rounded to a double once and
+    divided by the count; null when there is no value.
+    """
+    c = col_of(x)
+    total = F.sum(c.cast(f"decimal(38,{scale})")).cast("double")
+    return F.try_divide(total, F.count(c).cast("double"))

@@ -392,11 +392,15 @@ def revisit_timeliness(
         F.min("interviewed_at").alias("_first")
     )
     joined = salted_join(revisits, first, key, "_hh", "left", null_safe=False)
-    lag = F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("revisited_at")) / F.lit(3_600_000_000.0)
+    # Lags stay whole microseconds until the end, so sums are exact and the
+    # means do not depend on the order partial sums arrive in.
+    lag = F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("revisited_at"))
+    hour = 3_600_000_000
+    gap = F.abs(lag - F.lit(int(planned_lag_hours * hour)))
     return joined.groupBy("checker_id").agg(
         F.count(F.lit(1)).alias("revisits"),
         F.count(F.col("_hh")).alias("matched"),
-        F.avg(lag).alias("mean_lag_hours"),
-        F.count_if(lag > F.lit(late_after_hours)).alias("late"),
-        F.avg(F.abs(lag - F.lit(planned_lag_hours))).alias("mean_gap_from_plan_hours"),
+        (F.sum(lag).cast("double") / F.count(lag) / F.lit(float(hour))).alias("mean_lag_hours"),
+        F.count_if(lag > F.lit(int(late_after_hours * hour))).alias("late"),
+        (F.sum(gap).cast("double") / F.count(gap) / F.lit(float(hour))).alias("mean_gap_from_plan_hours"),
     )

@@ -1,5 +1,5 @@
 WITH c AS (
-    SELECT lga, avg(lat) AS clat, avg(lon) AS clon FROM household_points
+    SELECT lga, CAST(sum(CAST(lat AS DECIMAL(38,15))) AS DOUBLE) / count(lat) AS clat, CAST(sum(CAST(lon AS DECIMAL(38,15))) AS DOUBLE) / count(lon) AS clon FROM household_points
     WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT (lat = 0 AND lon = 0) AND lga IS NOT NULL
     GROUP BY lga
 ),
