@@ -295,8 +295,9 @@ def pair_visits(
     """One row per (main row, revisit row) of the same household.
 
     Main columns keep their names; revisit columns get a ``revisit_`` prefix.
-    A household holding many main rows is spread over several tasks, its
-    revisits copied to each (:func:`surveyqa.operators.skew.salted_join`).
+    A household holding many rows on either side is spread over several
+    tasks, the other side's rows copied to each
+    (:func:`surveyqa.operators.skew.salted_join`).
     """
     main = _filter_main(main, lga)
     m = main.select(
@@ -308,7 +309,8 @@ def pair_visits(
         *[F.col(c).alias(f"revisit_{c}") for c in revisit_columns],
     ).alias("r")
     pairs = salted_join(
-        m, r, "household_id", "revisit_household_id", "inner", salt_from="main_row_id", null_safe=match_null_keys
+        m, r, "household_id", "revisit_household_id", "inner", salt_from="main_row_id",
+        null_safe=match_null_keys, small_salt_from="revisit_row_id",
     )
     return pairs.drop("revisit_household_id")
 

@@ -56,6 +56,31 @@ def _tag(df: DataFrame, key: str, heavy: DataFrame) -> DataFrame:
     return tagged.drop("_heavy_key")
 
 
+def _tag_both(df: DataFrame, key: str, own: DataFrame | None, other: DataFrame | None) -> DataFrame:
+    """Add ``_own_salts`` (the key is heavy on this side) and ``_other_salts``
+    (heavy on the other side); null where the key is not heavy there."""
+    out = df
+    for name, table in (("_own_salts", own), ("_other_salts", other)):
+        if table is None:
+            out = out.withColumn(name, F.lit(None).cast("int"))
+        else:
+            out = _tag(out, key, table).withColumnRenamed("_salts", name)
+    return out
+
+
+def _salts_for(own_salts: Column, other_salts: Column, salt_from: str | None) -> Column:
+    """Salt values of one row: one hashed salt where this side is heavy, every
+    salt of the other side where only that side is heavy, else 0."""
+    hashed = F.array(F.pmod(F.xxhash64(F.col(salt_from)), own_salts.cast("long"))) if salt_from else None
+    every_own = F.sequence(F.lit(0).cast("long"), own_salts.cast("long") - 1)
+    every_other = F.sequence(F.lit(0).cast("long"), other_salts.cast("long") - 1)
+    return (
+        F.when(own_salts.isNotNull(), hashed if hashed is not None else every_own)
+        .when(other_salts.isNotNull(), every_other)
+        .otherwise(F.array(F.lit(0).cast("long")))
+    )
+
+
 def salted_join(
     big: DataFrame,
     small: DataFrame,
@@ -66,6 +91,7 @@ def salted_join(
     min_rows: int | None = None,
     null_safe: bool = True,
     heavy: DataFrame | None = None,
+    small_salt_from: str | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``big_key = small_key``, splitting heavy keys.
 
@@ -73,27 +99,33 @@ def salted_join(
     ``big`` are kept or matched; ``small``'s rows are copied per salt).
     ``salt_from`` names a column of ``big`` whose hash picks a row's salt.
     ``heavy`` may pass in the heavy keys when the caller already counted
-    ``big``'s keys (see :func:`heavy_from_counts`).
+    ``big``'s keys (see :func:`heavy_from_counts`).  With ``small_salt_from``
+    (inner joins only), keys heavy on the small side are split too, by that
+    column's hash, and ``big``'s rows of those keys are copied per salt.
     """
     if heavy is None:
         heavy = heavy_keys(big, big_key, min_rows)
-    b = _tag(big, big_key, heavy)
-    b = b.withColumn(
-        "_salt",
-        F.when(
-            F.col("_salts").isNotNull(), F.pmod(F.xxhash64(F.col(salt_from)), F.col("_salts").cast("long"))
-        ).otherwise(F.lit(0).cast("long")),
-    ).drop("_salts")
-    s = _tag(small, small_key, heavy)
+    small_heavy = None
+    if small_salt_from is not None:
+        if how != "inner":
+            raise ValueError("splitting the small side's heavy keys needs an inner join")
+        # A key heavy on both sides is split on the large side only.
+        small_heavy = heavy_keys(small, small_key, min_rows).join(
+            heavy.select(F.col("_heavy_key").alias("_bk")), F.col("_heavy_key").eqNullSafe(F.col("_bk")), "left_anti"
+        )
+    b = _tag_both(big, big_key, heavy, small_heavy)
+    if small_heavy is None:
+        own = F.col("_own_salts").cast("long")
+        b = b.withColumn(
+            "_salt", F.when(own.isNotNull(), F.pmod(F.xxhash64(F.col(salt_from)), own)).otherwise(F.lit(0).cast("long"))
+        )
+    else:
+        b = b.withColumn("_salt", F.explode(_salts_for(F.col("_own_salts"), F.col("_other_salts"), salt_from)))
+    b = b.drop("_own_salts", "_other_salts")
+    s = _tag_both(small, small_key, small_heavy, heavy)
     s = s.withColumn(
-        "_salt_s",
-        F.explode(
-            F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(
-                F.array(F.lit(0))
-            )
-        ),
-    ).drop("_salts")
-    s = s.withColumn("_salt_s", F.col("_salt_s").cast("long"))
+        "_salt_s", F.explode(_salts_for(F.col("_own_salts"), F.col("_other_salts"), small_salt_from))
+    ).drop("_own_salts", "_other_salts")
     key_cond = F.col(big_key).eqNullSafe(F.col(small_key)) if null_safe else F.col(big_key) == F.col(small_key)
     joined = b.join(s, key_cond & (F.col("_salt") == F.col("_salt_s")), how)
     return joined.drop("_salt", "_salt_s")

@@ -185,3 +185,18 @@ def test_salting_spreads_a_key_holding_a_third_of_rows(spark, monkeypatch):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_pairs_split_a_household_heavy_on_the_revisit_side(spark, monkeypatch):
+    # Made-up tables: household H has one form but 50 revisits; X has 12 forms.
+    main = spark.createDataFrame(
+        [(1, "H"), (2, "K")] + [(10 + i, "X") for i in range(12)], "row_id long, household_id string"
+    )
+    rev = spark.createDataFrame(
+        [(100 + i, "H") for i in range(50)] + [(200, "X"), (201, None)], "row_id long, household_id string"
+    )
+    monkeypatch.setattr(skew, "HEAVY_ROWS", 10)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 5)
+    got = sorted((r.main_row_id, r.revisit_row_id) for r in C.pair_visits(main, rev).collect())
+    want = [(1, 100 + i) for i in range(50)] + [(10 + i, 200) for i in range(12)]
+    assert got == sorted(want)
