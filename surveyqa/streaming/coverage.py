@@ -56,7 +56,6 @@ def start_coverage_by_lga_day(
             agg.writeStream.outputMode("update")
             .foreachBatch(write_update_log(f"{out_dir}/{name}"))
             .option("checkpointLocation", f"{checkpoint_dir}/{name}")
-            .queryName(f"coverage_{name}_{abs(hash(out_dir)) % 10**8}")
         )
         writer = writer.trigger(availableNow=True) if available_now else writer
         queries.append(writer.start())
