@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surveyqa.session import new_run_dir
 from surveyqa.sources import workbooks as W
@@ -62,7 +63,11 @@ def merge_reuploaded_workbooks(
     rows = staged
     status = spark.read.parquet(f"{out_dir}/_staged/status")
     if previous_dir:
-        rows = rows.unionByName(spark.read.parquet(f"{previous_dir}/rows").select(*W.ROW_COLUMNS))
+        # Uploads decoded again in this run replace their earlier rows.
+        previous_rows = spark.read.parquet(f"{previous_dir}/rows").select(*W.ROW_COLUMNS)
+        redone = status.select(F.col("upload_id").alias("_redone"))
+        previous_rows = previous_rows.join(redone, F.col("upload_id") == F.col("_redone"), "left_anti")
+        rows = rows.unionByName(previous_rows)
         status = status.unionByName(spark.read.parquet(f"{previous_dir}/status")).dropDuplicates(["upload_id"])
     W.latest_rows(rows, status).write.mode("errorifexists").parquet(f"{out_dir}/rows")
     status.write.mode("errorifexists").parquet(f"{out_dir}/status")
