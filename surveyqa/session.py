@@ -13,6 +13,14 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions are coalesced to about this size after each stage,
+    # so the configured partition count only needs to be large enough.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Parquet scans read splits of this size: fewer, fuller tasks on wide tables.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Streaming state (seen households, deduplication keys) lives off-heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
