@@ -226,3 +226,18 @@ def test_single_counts_and_display_formats(spark):
 def test_preview_cuts_at_n_in_household_order(spark):
     out = K.preview_rows(fixtures.submissions(spark), None, n=3).orderBy("position").collect()
     assert [(r.row_id, r.position) for r in out] == [(2, 1), (1, 2), (3, 3)]
+
+
+def test_criteria_conditions(spark):
+    from surveyqa.functions.predicates import Condition
+
+    s = fixtures.submissions(spark)
+    between = K.criteria_filter(s, [Condition("people", "between", (3, 5))])
+    assert ids(between) == [1, 2, 3, 7]
+    both = K.criteria_filter(s, [Condition("lga", "eq", "North"), Condition("nets_ok", "not_empty")], logic="and")
+    assert ids(both) == [1, 4, 6]
+    suffix = K.criteria_filter(s, [Condition("consent", "ends_with", "VERBAL", ignore_case=True),
+                                   Condition("household_id", "empty")], logic="or")
+    assert ids(suffix) == [6, 7]
+    with pytest.raises(ValueError):
+        K.criteria_filter(s, [Condition("lga", "eq", "North")], logic="xor")
