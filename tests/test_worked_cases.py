@@ -241,3 +241,15 @@ def test_criteria_conditions(spark):
     assert ids(suffix) == [6, 7]
     with pytest.raises(ValueError):
         K.criteria_filter(s, [Condition("lga", "eq", "North")], logic="xor")
+
+
+def test_cross_tab_aggregates(spark):
+    s = fixtures.submissions(spark)
+    got = {a: {r.lga: (r.Yes, r.No) for r in Tb.cross_tab(s, "lga", "nets_ok", ["Yes", "No"], "people", a).collect()}
+           for a in ("count", "sum", "min", "max", "mean")}
+    # North: Yes rows people 4, null, 2; East: No rows people 5, 4, 3.
+    assert got["count"] == {"North": (2, 0), "East": (0, 3)}
+    assert got["sum"] == {"North": (6, None), "East": (None, 12)}
+    assert got["min"] == {"North": (2, None), "East": (None, 3)}
+    assert got["max"] == {"North": (4, None), "East": (None, 5)}
+    assert got["mean"] == {"North": (3.0, None), "East": (None, 4.0)}
