@@ -63,7 +63,7 @@ class Condition:
                       "ends_with": text.endswith}[op]
             return F.coalesce(method(F.lit(word)), F.lit(False))
         if op == "between":
-            lo, hi = v  # type: ignore[misc]
+            lo, hi = tuple(v)
             return F.coalesce(c.between(F.lit(lo), F.lit(hi)), F.lit(False))
         compare = {
             "eq": c.__eq__, "ne": c.__ne__, "gt": c.__gt__,
