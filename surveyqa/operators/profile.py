@@ -151,7 +151,7 @@ def narrowing_plan(df: DataFrame, floats: bool = False) -> DataFrame:
 def narrow_types(df: DataFrame, floats: bool = False) -> tuple[DataFrame, DataFrame]:
     """Cast columns to the narrowed types; returns (narrowed table, plan).
 
-    The plan is one small row per column, brought to the driver to fix the
+    The plan is one small row per column, brought to the Spark driver to fix the
     output schema.
     """
     plan = narrowing_plan(df, floats)
