@@ -43,7 +43,7 @@ def _alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     yield pd.DataFrame(
         {
             "row_id": alerts["row_id"].astype("int64").to_numpy(),
-            "household_id": alerts["household_id"].to_numpy(),
+            "household_id": key[0],
             "submitted_at": alerts["submitted_at"].to_numpy(),
             "first_row_id": first,
         }
@@ -53,9 +53,7 @@ def _alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
 def duplicate_alerts(stream: DataFrame, key: str = "household_id") -> DataFrame:
     """The alert stream of a submissions stream."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    forms = stream.where(F.col(key).isNotNull()).select(
-        "row_id", F.col(key).alias("household_id"), "submitted_at"
-    )
+    forms = stream.where(F.col(key).isNotNull()).select(F.col(key).alias("household_id"), "row_id", "submitted_at")
     return forms.groupBy("household_id").applyInPandasWithState(
         _alerts, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
