@@ -59,10 +59,7 @@ def read_back_text(
     parts = list(partition_by or [])
     data_cols = [c for c in columns if c not in parts]
     schema = T.StructType([T.StructField(c, T.StringType()) for c in data_cols + parts])
-    previous = spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled")
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    try:
-        df = spark.read.options(**_READ).schema(schema).csv(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", previous)
+    # The schema names the partition columns as text, so folder names are
+    # not re-typed (an LGA called "2024" stays text).
+    df = spark.read.options(**_READ).schema(schema).csv(path)
     return df.select(*[F.col(c) for c in columns])

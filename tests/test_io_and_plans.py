@@ -200,3 +200,12 @@ def test_pairs_split_a_household_heavy_on_the_revisit_side(spark, monkeypatch):
     got = sorted((r.main_row_id, r.revisit_row_id) for r in C.pair_visits(main, rev).collect())
     want = [(1, 100 + i) for i in range(50)] + [(10 + i, 200) for i in range(12)]
     assert got == sorted(want)
+
+
+def test_numeric_looking_folder_names_stay_text(spark):
+    # Made-up rows whose partition values look like numbers.
+    df = spark.createDataFrame([(1, "2024"), (2, "007")], "id long, part string")
+    out = os.path.join(tempfile.mkdtemp(prefix="surveyqa-csv-"), "out")
+    export_csv(df, out, partition_by=["part"])
+    back = read_back_text(spark, out, df.columns, partition_by=["part"])
+    assert sorted(tuple(r) for r in back.collect()) == [("1", "2024"), ("2", "007")]
