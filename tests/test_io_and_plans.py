@@ -209,3 +209,15 @@ def test_numeric_looking_folder_names_stay_text(spark):
     export_csv(df, out, partition_by=["part"])
     back = read_back_text(spark, out, df.columns, partition_by=["part"])
     assert sorted(tuple(r) for r in back.collect()) == [("1", "2024"), ("2", "007")]
+
+
+def test_no_report_plans_a_cross_join_or_python_row_udf(spark):
+    d = tables_dir("sf0.001")
+    for mod in ("compare", "cleaning", "deployment", "tabulate", "geo", "profile"):
+        m = importlib.import_module(f"surveyqa.plans.{mod}")
+        for name in dir(m):
+            if not name.endswith("_report"):
+                continue
+            plan = _plan(getattr(m, name)(spark, d))
+            assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+            assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
