@@ -11,6 +11,8 @@ The package is a set of plain functions from DataFrames to DataFrames:
   and write their outputs.
 * ``surveyqa.streaming``  – Structured Streaming versions of the running
   reports and of workbook ingestion.
+
+``python -m surveyqa --help`` lists the jobs that run from the command line.
 """
 
 __version__ = "0.1.0"
