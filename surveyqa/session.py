@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,9 +44,12 @@ def shared_dir(spark: SparkSession) -> str:
 
     Checkpoints, streaming progress and job outputs that have no explicit
     path go below it, because it is the one location every executor can
-    reach.  The setting must come from the cluster configuration.
+    reach.  The setting must come from the cluster configuration; only a
+    session that runs on one machine gets a temporary folder without it.
     """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="surveyqa-shared-")
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
