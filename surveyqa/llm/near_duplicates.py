@@ -108,25 +108,31 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
         raise ValueError("max_distance must be 1 or 2")
     segments = max_distance // 2 + 1  # so that some segment differs in at most one bit
     width = BITS // segments
-    value = F.col("fingerprint")
-    variants = []
-    for segment in range(segments):
-        part = F.shiftrightunsigned(value, segment * width)
-        if segments > 1:
-            part = part.bitwiseAND(F.lit((1 << width) - 1))
-        for bit in range(width):
-            below = part.bitwiseAND(F.lit((1 << bit) - 1))
-            above = F.shiftleft(F.shiftrightunsigned(part, bit + 1), bit)
-            variants.append(F.struct(F.lit(segment * width + bit).cast("byte").alias("place"),
-                                     above.bitwiseOR(below).alias("rest")))
-    index = prints.select("fingerprint", F.inline(F.array(*variants)))
+
+    def low_bits(column, n: int):
+        return column.bitwiseAND(F.lit((1 << n) - 1)) if n < BITS else column
+
+    parts = [low_bits(F.shiftrightunsigned("fingerprint", i * width), width) for i in range(segments)]
+    variants = [
+        F.struct(F.lit(i).cast("byte").alias("segment"), F.lit(bit).cast("byte").alias("deleted"),
+                 F.shiftleft(F.shiftrightunsigned(part, bit + 1) if bit < BITS - 1 else F.lit(0), bit)
+                 .bitwiseOR(low_bits(part, bit)).alias("rest"))
+        for i, part in enumerate(parts) for bit in range(width)
+    ]
     shared = save(
-        index.groupBy("place", "rest")
+        prints.select("fingerprint", F.inline(F.array(*variants))).groupBy("segment", "deleted", "rest")
         .agg(F.count("*").alias("n"), F.min("fingerprint").alias("node"), F.max("fingerprint").alias("other"))
         .where((F.col("n") > 2) | ((F.col("n") == 2) & (_distance(F.col("node"), F.col("other")) <= max_distance))),
         "shared-variants")
     pairs = shared.where("n = 2").select("node", "other").distinct()
-    crowded = index.join(shared.where("n > 2").select("place", "rest"), ["place", "rest"], "left_semi")
+    # A crowded variant stands for two segment values: with the deleted bit clear and set.
+    clear, bit = F.expr(
+        "shiftleft(shiftright(rest, deleted), deleted + 1) | (rest & (shiftleft(1L, deleted) - 1))"
+    ), F.expr("shiftleft(1L, deleted)")
+    values = shared.where("n > 2").select(
+        "segment", F.explode(F.array(clear, clear.bitwiseOR(bit))).alias("part")).distinct()
+    crowded = prints.select("fingerprint", F.posexplode(F.array(*parts)).alias("segment", "part")).join(
+        values, ["segment", "part"], "left_semi")
     flips = [F.lit(flip) for flip in (0, *(1 << bit for bit in range(BITS - 1)), -(1 << (BITS - 1)))]
     groups = (
         crowded.select("fingerprint").distinct()
