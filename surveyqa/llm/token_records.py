@@ -2,9 +2,9 @@
 
 A record is framed as in the TFRecord format: the payload's length (8 bytes),
 the length's masked CRC-32C, the payload, and the payload's masked CRC-32C, all
-little-endian.  The payload is a document's ids as 32-bit integers.  The index,
-a Parquet table, holds file, offset and token count of every record, so readers
-can fetch records in any order.
+little-endian.  The payload is a document's ids, in two bytes each if the
+vocabulary allows, else in four.  The index, a Parquet table, holds file, offset,
+length and token count of every record, so readers can fetch records in any order.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from array import array
 from functools import lru_cache
 from itertools import chain
 
@@ -29,7 +28,8 @@ from surveyqa.session import new_run_dir
 
 END_ID = 2
 HEAD, TAIL = 12, 4  # bytes around a payload
-INDEX = "doc_id long, part int, file string, offset long, n_tokens long, start_in_part long"
+RUN = 200  # new words encoded in one text
+INDEX = "doc_id long, part int, file string, offset long, length long, n_tokens long, start_in_part long"
 # A single space between two other characters always begins a token of a
 # byte-level vocabulary, so the texts on both sides can be encoded apart.
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
@@ -47,10 +47,11 @@ class WordTokenizer:
         pieces = self.library.decoder.decode
         size = self.library.get_vocab_size()
         self.opens = np.array([pieces([self.library.id_to_token(i) or ""])[:1] == " " for i in range(size)])
-        self.memory = Memory()
+        self.width = 2 if size <= 1 << 16 else 4  # bytes of an id
+        self.memory = Memory(800_000)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of whole texts as 32-bit integers; None counts as empty."""
+        """Ids of whole texts, ``width`` bytes each; None counts as empty."""
         split = []
         for text in texts:
             text = text or ""
@@ -63,20 +64,24 @@ class WordTokenizer:
 
     def _encode_new(self, words: list[str | tuple[str]]) -> list[bytes]:
         """Encode plain words in one text, cut where a token opens with a space; the others one by one."""
-        found: dict[str | tuple[str], bytes] = {}
         plain = [word for word in words if isinstance(word, str) and " " not in word]
-        if plain:
-            ids = np.array(self.library.encode(" " + " ".join(plain), add_special_tokens=False).ids, "<u4")
-            starts = np.flatnonzero(self.opens[ids]).tolist()
-            if len(starts) == len(plain):
-                joined = ids.tobytes()
-                found = {word: joined[4 * a : 4 * b] for word, a, b in zip(plain, starts, [*starts[1:], len(ids)])}
+        runs = [" " + " ".join(plain[i : i + RUN]) for i in range(0, len(plain), RUN)]
+        ids = [i for one in self.library.encode_batch_fast(runs, add_special_tokens=False) for i in one.ids]
+        ids = np.array(ids, f"<u{self.width}")
+        starts = np.flatnonzero(self.opens[ids]).tolist()
+        found: dict[str | tuple[str], bytes] = {}
+        if len(starts) == len(plain):
+            joined, w = ids.tobytes(), self.width
+            found = {word: joined[w * a : w * b] for word, a, b in zip(plain, starts, [*starts[1:], len(ids)])}
         rest = [word for word in words if word not in found]
         single = self.library.encode_batch_fast(
             [word[0] if isinstance(word, tuple) else " " + word for word in rest], add_special_tokens=False)
-        found.update((word, array("I", one.ids).tobytes()) for word, one in zip(rest, single))
+        found.update((word, self.pack(one.ids)) for word, one in zip(rest, single))
         return [found[word] for word in words]
 
+    def pack(self, ids: list[int]) -> bytes:
+        return np.array(ids, f"<u{self.width}").tobytes()
+
 
 @lru_cache(maxsize=2)
 def load_tokenizer(definition: str) -> WordTokenizer:
@@ -84,13 +89,10 @@ def load_tokenizer(definition: str) -> WordTokenizer:
 
 
 def frame(payloads: list[bytes]) -> list[bytes]:
-    """The payloads (of whole 32-bit words) as framed records."""
-    words = [np.frombuffer(payload, "<u4") for payload in payloads]
-    lengths = [np.array([len(payload) & 0xFFFFFFFF, len(payload) >> 32], "<u4") for payload in payloads]
-    return [
-        b"".join((length.tobytes(), int(head).to_bytes(4, "little"), payload, int(tail).to_bytes(4, "little")))
-        for payload, length, head, tail in zip(payloads, lengths, masked_crc32c(lengths), masked_crc32c(words))
-    ]
+    """The payloads as framed records."""
+    lengths = [len(payload).to_bytes(8, "little") for payload in payloads]
+    sums = [[int(s).to_bytes(4, "little") for s in masked_crc32c(part)] for part in (lengths, payloads)]
+    return [b"".join(parts) for parts in zip(lengths, sums[0], payloads, sums[1])]
 
 
 def unframe(records: list[bytes]) -> list[bytes]:
@@ -116,28 +118,27 @@ def write_token_records(docs: DataFrame, out_dir: str, tokenizer_path: str, end_
     ship_package(spark)
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
-    end = array("I", [end_id]).tobytes()
-
     def run(batches):
         tokenizer = load_tokenizer(definition.value)
+        end = tokenizer.pack([end_id])
         store, folder = fs.FileSystem.from_uri(out_dir)
         part = TaskContext.get().partitionId()
         name = f"records/part-{part:06d}-{uuid.uuid4().hex}.tfrecord"
         store.create_dir(f"{folder}/records", recursive=True)
         out, offset, start = None, 0, 0
         try:
-            for batch in slices(batches):
+            for batch in slices(batches, 512):
                 if not batch.num_rows:
                     continue
                 out = out or store.open_output_stream(f"{folder}/{name}")
                 records = frame([ids + end for ids in tokenizer.encode(batch.column("text").to_pylist())])
                 out.write(b"".join(records))
                 sizes = np.array([len(record) for record in records])
-                tokens = (sizes - HEAD - TAIL) // 4
+                tokens = (sizes - HEAD - TAIL) // tokenizer.width
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id"), "part": pa.array([part] * len(records), pa.int32()),
                     "file": [name] * len(records), "offset": offset + np.cumsum(sizes) - sizes,
-                    "n_tokens": tokens, "start_in_part": start + np.cumsum(tokens) - tokens})
+                    "length": sizes, "n_tokens": tokens, "start_in_part": start + np.cumsum(tokens) - tokens})
                 offset, start = offset + int(sizes.sum()), start + int(tokens.sum())
         finally:
             if out:
@@ -162,14 +163,17 @@ def read_token_records(spark: SparkSession, out_dir: str) -> DataFrame:
         opened, file = None, None
         for batch in slices(batches):
             records = []
-            for name, offset, tokens in zip(*(batch.column(c).to_pylist() for c in ("file", "offset", "n_tokens"))):
+            tokens = batch.column("n_tokens").to_pylist()
+            for name, offset, length in zip(*(batch.column(c).to_pylist() for c in ("file", "offset", "length"))):
                 if name != opened:
                     if file:
                         file.close()
                     opened, file = name, store.open_input_file(f"{folder}/{name}")
-                records.append(file.read_at(HEAD + 4 * tokens + TAIL, offset))
+                records.append(file.read_at(length, offset))
+            ids = [np.frombuffer(payload, f"<u{len(payload) // n}").astype("<u4").tobytes()
+                   for payload, n in zip(unframe(records), tokens)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(unframe(records), pa.binary())], names=[*batch.schema.names, "ids"])
+                [*batch.columns, pa.array(ids, pa.binary())], names=[*batch.schema.names, "ids"])
         if file:
             file.close()
 
