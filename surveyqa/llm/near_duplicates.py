@@ -22,6 +22,7 @@ BITS = 64
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 SEED = 42
+VARIANTS_PER_TASK = 1 << 21
 FLUSH = 1 << 17  # shingles whose bits are counted at a time
 
 
@@ -119,8 +120,9 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
                  .bitwiseOR(low_bits(part, bit)).alias("rest"))
         for i, part in enumerate(parts) for bit in range(width)
     ]
+    tasks = max(1, prints.count() * len(variants) // VARIANTS_PER_TASK)
     shared = save(
-        prints.select("fingerprint", F.inline(F.array(*variants))).groupBy("segment", "deleted", "rest")
+        prints.repartition(tasks).select("fingerprint", F.inline(F.array(*variants))).groupBy("segment", "deleted", "rest")
         .agg(F.count("*").alias("n"), F.min("fingerprint").alias("node"), F.max("fingerprint").alias("other"))
         .where((F.col("n") > 2) | ((F.col("n") == 2) & (_distance(F.col("node"), F.col("other")) <= max_distance))),
         "shared-variants")
