@@ -74,17 +74,21 @@ def plain_number_text(c: str | Column, keep_fraction: bool = False) -> Column:
     whole = F.floor(x).cast("long").cast("string")
     if keep_fraction:
         whole = F.concat(whole, F.lit(".0"))
-    # Values Spark prints with an exponent (below 1e-3): widen through a
-    # decimal, which keeps the shortest digits, and drop trailing zeros.
-    expanded = F.regexp_replace(
-        F.regexp_replace(x.try_cast("decimal(38,20)").cast("string"), "0+$", ""), "\\.$", ""
+    # Very small and large values print with an exponent: move the point in
+    # their own digits, so that none is lost.
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(shortest, "E", 1), "[-.]", ""), "(?<=.)0+$", "")
+    exponent = F.substring_index(shortest, "E", -1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(
+        F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, F.lit("0")),
+        F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(F.lit(".0" if keep_fraction else "")),
     )
-    if keep_fraction:
-        expanded = F.when(expanded.contains("."), expanded).otherwise(F.concat(expanded, F.lit(".0")))
+    expanded = F.concat(F.when(x < 0, "-").otherwise(""), F.when(exponent < 0, small).otherwise(large))
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(is_whole, whole)
-        .when(shortest.contains("E"), F.coalesce(expanded, shortest))
+        .when(shortest.contains("E"), expanded)
         .otherwise(shortest)
     )
 
@@ -124,10 +128,11 @@ def signed_text(x: str | Column) -> Column:
     return F.format_string("%+d", col_of(x).cast("int"))
 
 
-def exact_mean(x: str | Column, scale: int = 15) -> Column:
+def exact_mean(x: str | Column, scale: int = 20) -> Column:
     """Mean of a floating column that does not depend on summation order.
 
-    Values are summed as decimals with ``scale`` places (exact, whatever the
+    Values are summed as decimals with ``scale`` places: 20 hold every digit of
+    a value of at least 0.001, with sums up to 10^18 (exact, whatever the
     order partial sums arrive in); the sum is rounded to a double once and
     divided by the count; null when there is no value.
     """

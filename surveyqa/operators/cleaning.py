@@ -173,15 +173,16 @@ def daily_progress(df: DataFrame, key: str = KEY) -> DataFrame:
     )
 
 
-def approx_households(df: DataFrame, groups: Sequence[str], key: str = KEY, rsd: float = 0.01) -> DataFrame:
+def approx_households(df: DataFrame, groups: Sequence[str], key: str = KEY) -> DataFrame:
     """Per group: exact row count and a HyperLogLog estimate of distinct ids.
 
     The sketch keeps a fixed few kilobytes per group whatever the data size;
-    ``rsd`` 0.01 keeps estimates well inside 5% of the exact count.
+    its 2^14 registers keep estimates well inside 5%, also for groups of a few ids.
     """
     return df.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("submissions"),
-        F.approx_count_distinct(F.col(key), rsd).cast("double").alias("households_estimate"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(key), F.lit(14))), F.lit(0))
+        .cast("double").alias("households_estimate"),
     )
 
 

@@ -10,7 +10,7 @@ join as usual.
 Heavy keys are those with at least ``HEAVY_ROWS`` rows on the large side, so
 there are at most ``rows / HEAVY_ROWS`` of them; that bound is what makes the
 heavy-key table safe to broadcast.  A heavy key gets one salt per
-``ROWS_PER_SALT`` rows (up to ``MAX_SALTS``), so each salted piece holds
+``ROWS_PER_SALT`` rows, so each salted piece holds
 about that many rows however large the key, and the copies made of the
 small side total at most ``rows / ROWS_PER_SALT`` per small-side row.
 """
@@ -22,14 +22,13 @@ from pyspark.sql import functions as F
 
 # A key with at least this many rows on the large side is split.
 HEAVY_ROWS = 1_000_000
-# Rows of a heavy key per salted piece, and the most pieces one key gets.
+# Rows of a heavy key per salted piece.
 ROWS_PER_SALT = 1_000_000
-MAX_SALTS = 100_000
 
 
 def _salt_count(n: Column) -> Column:
     pieces = F.ceil(n / F.lit(float(ROWS_PER_SALT)))
-    return F.least(F.greatest(pieces, F.lit(2)), F.lit(MAX_SALTS)).cast("int")
+    return F.greatest(pieces, F.lit(2)).cast("int")
 
 
 def heavy_keys(df: DataFrame, key: str, min_rows: int | None = None) -> DataFrame:
@@ -68,17 +67,18 @@ def _tag_both(df: DataFrame, key: str, own: DataFrame | None, other: DataFrame |
     return out
 
 
-def _salts_for(own_salts: Column, other_salts: Column, salt_from: str | None) -> Column:
-    """Salt values of one row: one hashed salt where this side is heavy, every
-    salt of the other side where only that side is heavy, else 0."""
-    hashed = F.array(F.pmod(F.xxhash64(F.col(salt_from)), own_salts.cast("long"))) if salt_from else None
-    every_own = F.sequence(F.lit(0).cast("long"), own_salts.cast("long") - 1)
-    every_other = F.sequence(F.lit(0).cast("long"), other_salts.cast("long") - 1)
-    return (
-        F.when(own_salts.isNotNull(), hashed if hashed is not None else every_own)
-        .when(other_salts.isNotNull(), every_other)
-        .otherwise(F.array(F.lit(0).cast("long")))
-    )
+def _salts_for(rows: Column | None, own: Column, other: Column, own_first: bool) -> Column:
+    """Salts of one row on a grid of the two sides' pieces.
+
+    A row belongs to one piece of its own side, by the hash of ``rows``, and is
+    copied to every piece of the other side; a side that is not heavy is one
+    piece.  Each pair of rows thus meets in exactly one cell.
+    """
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    own, other = F.coalesce(own.cast("long"), one), F.coalesce(other.cast("long"), one)
+    mine = F.pmod(F.xxhash64(rows), own) if rows is not None else zero
+    return F.transform(
+        F.sequence(zero, other - 1), lambda theirs: mine * other + theirs if own_first else theirs * own + mine)
 
 
 def salted_join(
@@ -101,7 +101,8 @@ def salted_join(
     ``heavy`` may pass in the heavy keys when the caller already counted
     ``big``'s keys (see :func:`heavy_from_counts`).  With ``small_salt_from``
     (inner joins only), keys heavy on the small side are split too, by that
-    column's hash, and ``big``'s rows of those keys are copied per salt.
+    column's hash, and ``big``'s rows of those keys are copied per salt.  A key
+    heavy on both sides becomes a grid of pieces.
     """
     if heavy is None:
         heavy = heavy_keys(big, big_key, min_rows)
@@ -109,10 +110,7 @@ def salted_join(
     if small_salt_from is not None:
         if how != "inner":
             raise ValueError("splitting the small side's heavy keys needs an inner join")
-        # A key heavy on both sides is split on the large side only.
-        small_heavy = heavy_keys(small, small_key, min_rows).join(
-            heavy.select(F.col("_heavy_key").alias("_bk")), F.col("_heavy_key").eqNullSafe(F.col("_bk")), "left_anti"
-        )
+        small_heavy = heavy_keys(small, small_key, min_rows)
     b = _tag_both(big, big_key, heavy, small_heavy)
     if small_heavy is None:
         own = F.col("_own_salts").cast("long")
@@ -120,11 +118,12 @@ def salted_join(
             "_salt", F.when(own.isNotNull(), F.pmod(F.xxhash64(F.col(salt_from)), own)).otherwise(F.lit(0).cast("long"))
         )
     else:
-        b = b.withColumn("_salt", F.explode(_salts_for(F.col("_own_salts"), F.col("_other_salts"), salt_from)))
+        b = b.withColumn("_salt", F.explode(_salts_for(F.col(salt_from), F.col("_own_salts"), F.col("_other_salts"), True)))
     b = b.drop("_own_salts", "_other_salts")
     s = _tag_both(small, small_key, small_heavy, heavy)
     s = s.withColumn(
-        "_salt_s", F.explode(_salts_for(F.col("_own_salts"), F.col("_other_salts"), small_salt_from))
+        "_salt_s", F.explode(_salts_for(
+            F.col(small_salt_from) if small_salt_from else None, F.col("_own_salts"), F.col("_other_salts"), False))
     ).drop("_own_salts", "_other_salts")
     key_cond = F.col(big_key).eqNullSafe(F.col(small_key)) if null_safe else F.col(big_key) == F.col(small_key)
     joined = b.join(s, key_cond & (F.col("_salt") == F.col("_salt_s")), how)

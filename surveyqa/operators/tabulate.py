@@ -169,4 +169,10 @@ def frequency_tables(
     entries = [F.struct(F.lit(v).alias("variable"), F.col(v).cast("string").alias("answer")) for v in variables]
     long = kept.select(F.inline(F.array(*entries))).where(F.col("answer").isNotNull())
     counts = long.groupBy("variable", "answer").agg(F.count(F.lit(1)).alias("frequency"))
-    return _with_totals(percent_of_total(counts, ["variable"]), ["variable"])
+    rows = _with_totals(percent_of_total(counts, ["variable"]), ["variable"])
+    # A variable that nobody answered has no rows to add up; its Total is 0.
+    answered = [F.struct(F.lit(v).alias("variable"), F.count(v).alias("n")) for v in variables]
+    unanswered = kept.agg(F.array(*answered).alias("v")).select(F.inline("v")).where("n = 0").select(
+        "variable", F.lit("Total").alias("answer"), F.lit(True).alias("is_total"),
+        F.col("n").alias("frequency"), F.lit("100.00%").alias("percentage"))
+    return rows.unionByName(unanswered)

@@ -172,7 +172,7 @@ def export_cleaned_csv(spark: SparkSession, submissions_path: str, out_dir: str)
     """Write the cleaned submissions as CSV, one folder per LGA; return the text read back."""
     cleaned = K.clean_submissions(read_path(spark, submissions_path, "submissions"))
     export_csv(cleaned, out_dir, partition_by=["lga"])
-    return read_back_text(spark, out_dir, cleaned.columns, partition_by=["lga"])
+    return read_back_text(spark, out_dir, cleaned.columns)
 
 
 def export_cleaned_csv_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from surveyqa.operators import deployment as Dp
 from surveyqa.plans.common import busiest, read_sql
 from surveyqa.session import new_run_dir
-from surveyqa.sources.tables import read_path, read_table, table_path
+from surveyqa.sources.tables import read_stored_columns, read_table, table_path
 
 _BUSIEST = "busiest"
 
@@ -26,7 +26,7 @@ def _frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepare_frame_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The validated frame with every revisit status filled."""
-    return Dp.prepare_frame(_frame(spark, tables_dir)).select(
+    return Dp.prepare_frame(read_stored_columns(spark, table_path(tables_dir, "village_frame"), "village_frame")).select(
         "row_id", "lga", "ward", "distribution_point", "village", "revisit_status"
     )
 
@@ -132,15 +132,16 @@ def plan_deployment(
         survey_days=survey_days, households_per_village=households_per_village,
         villages_per_day=villages_per_day,
     )
-    frame = Dp.prepare_frame(read_path(spark, frame_path, "village_frame"))
+    frame = Dp.prepare_frame(read_stored_columns(spark, frame_path, "village_frame"))
     Dp.village_assignments(frame, plan).write.mode("errorifexists").parquet(f"{out_dir}/assignments")
     assignments = spark.read.parquet(f"{out_dir}/assignments")
-    Dp.team_days(assignments, plan).write.mode("errorifexists").partitionBy("survey_date").parquet(
+    days = Dp.team_days(assignments, plan)
+    days.write.mode("errorifexists").partitionBy("survey_date").parquet(
         f"{out_dir}/daily_schedule"
     )
     Dp.revisit_plan(assignments, plan).write.mode("errorifexists").parquet(f"{out_dir}/revisit_plan")
     Dp.deployment_summary(frame, plan).write.mode("errorifexists").parquet(f"{out_dir}/summary")
-    schedule = spark.read.parquet(f"{out_dir}/daily_schedule")
+    schedule = spark.read.schema(days.schema).parquet(f"{out_dir}/daily_schedule")
     return schedule.select(
         "survey_date", "lga", "supervisor", "ward", "village_assignments", "total_households", "revisits"
     )

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from surveyqa.operators import geo as G
 from surveyqa.plans.common import busiest, read_sql
 from surveyqa.session import new_run_dir
+from surveyqa.sources.csv_sink import write_folders
 from surveyqa.sources.tables import HOUSEHOLD_POINTS, read_path, read_table, table_path
 
 _BUSIEST = "busiest"
@@ -75,14 +76,13 @@ def household_map_layer(spark: SparkSession, points_path: str, out_dir: str, cel
     Returns the markers read back.
     """
     points = read_path(spark, points_path, "household_points")
-    G.markers(points).write.mode("errorifexists").partitionBy("lga").parquet(f"{out_dir}/markers")
+    write_folders(G.markers(points), ["lga"]).mode("errorifexists").parquet(f"{out_dir}/markers")
     G.area_centers(points).write.mode("errorifexists").parquet(f"{out_dir}/centers")
     G.point_clusters(points, cell_degrees).write.mode("errorifexists").parquet(f"{out_dir}/clusters")
     schema = T.StructType(
         [T.StructField(f.name, f.dataType) for f in HOUSEHOLD_POINTS.fields]
         + [T.StructField("color", T.StringType()), T.StructField("directions_url", T.StringType())]
     )
-    # Reading with the declared schema keeps LGA folder names as text.
     stored = spark.read.schema(schema).parquet(f"{out_dir}/markers")
     return stored.select(*MARKER_COLUMNS)
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from surveyqa.functions.text import plain_number_text
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # Writer and reader options that make a round trip lossless: RFC 4180
@@ -38,28 +40,37 @@ _READ = {
 }
 
 
+def write_folders(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A writer with one folder per value of the given columns, which stay in the files.
+
+    The folders are named by copies of the columns, because a folder name
+    cannot tell an empty text from a missing one.  Rows are first brought
+    together by folder in pieces of even size, so the number of files follows
+    the data and a large folder is written by several tasks.
+    """
+    names = [f"{c}_folder" for c in partition_by]
+    copies = {n: F.when(F.col(c) == "", "(empty)").otherwise(F.col(c)) for n, c in zip(names, partition_by)}
+    return df.withColumns(copies).hint("rebalance", *names).write.partitionBy(*names)
+
+
 def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
     """Write ``df`` as CSV files with a header row, one folder per partition value.
 
-    A missing partition value gets a folder of its own.
+    A missing partition value gets a folder of its own.  Numbers are written
+    without an exponent.
     """
-    writer = df.write.mode("errorifexists").options(**_WRITE)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
+    numbers = {c: plain_number_text(F.col(c), keep_fraction=True) for c, kind in df.dtypes if kind in ("double", "float")}
+    df = df.withColumns(numbers) if numbers else df
+    writer = write_folders(df, partition_by) if partition_by else df.write
+    writer.mode("errorifexists").options(**_WRITE).csv(path)
 
 
 def read_back_text(
     spark: SparkSession,
     path: str,
     columns: Sequence[str],
-    partition_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read an exported folder with every column as text, in ``columns`` order."""
-    parts = list(partition_by or [])
-    data_cols = [c for c in columns if c not in parts]
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in data_cols + parts])
-    # The schema names the partition columns as text, so folder names are
-    # not re-typed (an LGA called "2024" stays text).
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     df = spark.read.options(**_READ).schema(schema).csv(path)
     return df.select(*[F.col(c) for c in columns])

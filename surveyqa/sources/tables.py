@@ -114,3 +114,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read survey table ``name`` from an explicit file or folder path."""
     return spark.read.schema(_nullable(SCHEMAS[name])).parquet(path)
+
+
+def read_stored_columns(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Like :func:`read_path`, but without the declared columns that the files lack,
+    so that a check for required columns can find them missing."""
+    stored = set(spark.read.parquet(path).columns)
+    declared = _nullable(SCHEMAS[name])
+    return spark.read.schema(T.StructType([f for f in declared.fields if f.name in stored])).parquet(path)

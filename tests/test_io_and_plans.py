@@ -31,7 +31,7 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     df = spark.createDataFrame(rows, "id long, a string, b string, c string, part string")
     out = os.path.join(tempfile.mkdtemp(prefix="surveyqa-csv-"), "out")
     export_csv(df, out, partition_by=["part"])
-    back = read_back_text(spark, out, df.columns, partition_by=["part"])
+    back = read_back_text(spark, out, df.columns)
     got = sorted(tuple(r) for r in back.collect())
     want = sorted(tuple(None if v is None else str(v) for v in r) for r in rows)
     assert got == want
@@ -123,7 +123,6 @@ def test_heavy_keys_split_without_changing_results(spark, monkeypatch, module, n
     # With a threshold of two rows nearly every key counts as heavy and is salted.
     monkeypatch.setattr(skew, "HEAVY_ROWS", 2)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 1)
-    monkeypatch.setattr(skew, "MAX_SALTS", 3)
     m = importlib.import_module(f"surveyqa.plans.{module}")
     d = tables_dir("odd")
     assert_same(getattr(m, f"{name}_report")(spark, d), duck(d), m.reference_sql(name))
@@ -207,7 +206,7 @@ def test_numeric_looking_folder_names_stay_text(spark):
     df = spark.createDataFrame([(1, "2024"), (2, "007")], "id long, part string")
     out = os.path.join(tempfile.mkdtemp(prefix="surveyqa-csv-"), "out")
     export_csv(df, out, partition_by=["part"])
-    back = read_back_text(spark, out, df.columns, partition_by=["part"])
+    back = read_back_text(spark, out, df.columns)
     assert sorted(tuple(r) for r in back.collect()) == [("1", "2024"), ("2", "007")]
 
 
