@@ -122,7 +122,8 @@ def fit_languages(docs: DataFrame, per_language: int = 1000) -> LanguageModel:
         & ~held_out(F.col("doc_id")))
     rates = usable.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("rate"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = save(usable.join(rates, "lang").where(draw < F.col("rate")).select("lang", "text"), "language-sample")
+    # One row per language: the documents stay where they are, however many share a language.
+    sample = save(usable.join(F.broadcast(rates), "lang").where(draw < F.col("rate")).select("lang", "text"), "language-sample")
 
     def count(batches):
         sums: dict[str, np.ndarray] = {}
