@@ -8,6 +8,7 @@ only into branches whose hashes differ and ends at the damaged records.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import uuid
 
@@ -26,14 +27,14 @@ INDEX = "page_id long, part int, file string, number long, offset long, length l
 
 
 def warc_record(url: str | None, html: str | None, page_id: int | None, date: str) -> bytes:
-    """One page as a WARC 1.0 resource record; missing parts count as empty."""
+    """One page as a WARC 1.0 resource record in a gzip member of its own; missing parts count as empty."""
     body = (html or "").encode()
     name = uuid.uuid5(uuid.NAMESPACE_URL, f"{page_id} {url}")
     target = "".join((url or "").split())
     head = (
         f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:uuid:{name}>\r\nWARC-Date: {date}\r\n"
         f"WARC-Target-URI: {target}\r\nContent-Type: text/html\r\nContent-Length: {len(body)}\r\n\r\n")
-    return head.encode() + body + b"\r\n\r\n"
+    return gzip.compress(head.encode() + body + b"\r\n\r\n", mtime=0)
 
 
 def write_archive(pages: DataFrame, out_dir: str, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
@@ -50,7 +51,7 @@ def write_archive(pages: DataFrame, out_dir: str, date: str = "1970-01-01T00:00:
     def run(batches):
         store, folder = fs.FileSystem.from_uri(out_dir)
         part = TaskContext.get().partitionId()
-        name = f"archive/part-{part:06d}-{uuid.uuid4().hex}.warc"
+        name = f"archive/part-{part:06d}-{uuid.uuid4().hex}.warc.gz"
         store.create_dir(f"{folder}/archive", recursive=True)
         out, offset, number = None, 0, 0
         try:
