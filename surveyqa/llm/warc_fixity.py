@@ -56,7 +56,7 @@ def write_archive(pages: DataFrame, out_dir: str, date: str = "1970-01-01T00:00:
         out, offset, number = None, 0, 0
         try:
             for batch in slices(batches):
-                out = out or store.open_output_stream(f"{folder}/{name}")
+                out = out or store.open_output_stream(f"{folder}/{name}", compression=None)
                 rows = {c: batch.column(c).to_pylist() for c in ("page_id", "url", "html")}
                 records = [warc_record(u, h, p, date) for p, u, h in zip(*rows.values())]
                 out.write(b"".join(records))
