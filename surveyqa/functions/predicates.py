@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -41,14 +42,19 @@ class Condition:
     ``between`` (``value`` is a pair), ``empty`` (null or ''), ``not_empty``,
     ``contains``, ``starts_with`` and ``ends_with`` (text, with
     ``ignore_case``).  A condition on a null value is false except ``empty``.
+    With ``negate`` it keeps exactly the rows it would otherwise leave out.
     """
 
     column: str
     op: str
     value: object = None
     ignore_case: bool = False
+    negate: bool = False
 
     def to_column(self) -> Column:
+        return ~self._plain() if self.negate else self._plain()
+
+    def _plain(self) -> Column:
         c = col_of(self.column)
         op, v = self.op, self.value
         if op == "empty":
@@ -72,8 +78,21 @@ class Condition:
         return F.coalesce(compare(F.lit(v)), F.lit(False))
 
 
-def combine(conditions: list[Condition], logic: str = "and") -> Column:
-    """Combine conditions with AND or OR into one predicate."""
+@dataclass(frozen=True)
+class Group:
+    """Conditions and further groups joined by ``and`` or ``or``; ``negate`` keeps the other rows."""
+
+    parts: tuple[Condition | Group, ...]
+    logic: str = "and"
+    negate: bool = False
+
+    def to_column(self) -> Column:
+        joined = combine(self.parts, self.logic)
+        return ~joined if self.negate else joined
+
+
+def combine(conditions: Sequence[Condition | Group], logic: str = "and") -> Column:
+    """Combine conditions and groups with AND or OR into one predicate."""
     cols = [c.to_column() for c in conditions]
     if not cols:
         return F.lit(True)

@@ -17,8 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveyqa.functions.predicates import Condition, combine, eligible_interview, equals_param
+from surveyqa.functions.predicates import Condition, Group, combine, eligible_interview, equals_param
 from surveyqa.functions.text import joined_label, normalized_name, strip_space
+from surveyqa.operators.compare import DEFAULT_VARIABLES, answer_key, column_types
 from surveyqa.operators.ordering import global_positions
 from surveyqa.operators.skew import heavy_from_counts, salted_join
 
@@ -41,7 +42,7 @@ def key_counts(df: DataFrame, key: str = KEY) -> DataFrame:
     return df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
 
 
-def flag_duplicates(df: DataFrame, key: str = KEY) -> DataFrame:
+def flag_duplicates(df: DataFrame, key: str = KEY, salt_from: str = "row_id") -> DataFrame:
     """Add ``is_duplicate``: another row has the same key (first occurrences too).
 
     Only keys seen more than once are joined back, with heavily repeated
@@ -53,7 +54,7 @@ def flag_duplicates(df: DataFrame, key: str = KEY) -> DataFrame:
     counts = key_counts(df, key)
     repeated = counts.where(F.col("_rows") > 1).select("_key", F.lit(True).alias("_hit"))
     heavy = heavy_from_counts(counts, "_key", "_rows")
-    joined = salted_join(df, repeated, key, "_key", "left", heavy=heavy)
+    joined = salted_join(df, repeated, key, "_key", "left", salt_from, heavy=heavy)
     flag = F.coalesce(F.col("_hit"), F.lit(False)).alias("is_duplicate")
     return joined.select(*[F.col(c) for c in df.columns], flag)
 
@@ -159,8 +160,8 @@ def eligible_interviews(df: DataFrame) -> DataFrame:
     return df.where(eligible_interview())
 
 
-def criteria_filter(df: DataFrame, conditions: list[Condition], logic: str = "and") -> DataFrame:
-    """Rows meeting the ad hoc conditions, combined by AND or OR."""
+def criteria_filter(df: DataFrame, conditions: Sequence[Condition | Group], logic: str = "and") -> DataFrame:
+    """Rows meeting the ad hoc conditions and groups, combined by AND or OR."""
     return df.where(combine(conditions, logic))
 
 
@@ -196,6 +197,60 @@ def clean_submissions(df: DataFrame, key: str = KEY) -> DataFrame:
     return flagged.select("is_duplicate", "village_label", *rest)
 
 
+def resolve_duplicates(
+    df: DataFrame, variables: Sequence[str] = DEFAULT_VARIABLES, key: str = KEY, order: str = "row_id"
+) -> DataFrame:
+    """One row per repeat of a household's first form, saying what kind of repeat it is.
+
+    ``resent``: an earlier row of the household has the same form id.
+    ``same_answers``: no answer differs from the first row's.  ``conflict``:
+    some do, and ``differs_in`` names them.  Missing ids are no household.
+
+    Only repeated households are joined back; their first rows come from an
+    aggregation, so a heavily repeated id never meets in one task.
+    """
+    types = column_types(df)
+    answers = [answer_key(F.col(v), types[v], types[v]).alias(v) for v in variables]
+    forms = df.where(F.col(key).isNotNull()).select(order, key, "submission_uuid", F.struct(*answers).alias("answers"))
+    groups = forms.groupBy(F.col(key).alias("_key")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(F.struct(order, "answers")).alias("_first"))
+    repeated = groups.where(F.col("_rows") > 1)
+    heavy = heavy_from_counts(groups, "_key", "_rows")
+    rows = salted_join(forms, repeated.drop("_rows"), key, "_key", "inner", order, null_safe=False, heavy=heavy)
+    sent = forms.groupBy(F.col(key).alias("_sent_key"), F.col("submission_uuid").alias("_uuid")).agg(
+        F.min(order).alias("_sent"), F.count(F.lit(1)).alias("_times")).where(F.col("_times") > 1)
+    rows = rows.where(F.col(order) > F.col(f"_first.{order}")).join(
+        sent, (F.col(key) == F.col("_sent_key")) & (F.col("submission_uuid") == F.col("_uuid")), "left")
+    differs = F.filter(
+        F.array(*[F.when(~F.col(f"answers.{v}").eqNullSafe(F.col(f"_first.answers.{v}")), F.lit(v)) for v in variables]),
+        lambda v: v.isNotNull())
+    kind = (
+        F.when(F.col("_sent") < F.col(order), "resent").when(F.size(differs) == 0, "same_answers").otherwise("conflict"))
+    return rows.select(
+        order, F.col(f"_first.{order}").alias(f"first_{order}"), key, kind.alias("kind"), differs.alias("differs_in"))
+
+
+_SHARED_COLUMNS = (
+    "household_id", "lga", "ward", "village", "village_label", "enumerator_id", "submitted_at", "found", "present",
+    "consent", "people", "sleeping_spaces", "nets_hung", "nets_not_hung", "nets_ok",
+)
+
+
+def consolidate(submissions: DataFrame, workbook_rows: DataFrame) -> DataFrame:
+    """Server forms and workbook rows in one table, repeated households flagged across both.
+
+    No row is removed.  ``source`` and ``source_id`` (with ``sheet_row`` for
+    workbooks) tell where a row comes from.
+    """
+    server = village_label(submissions).select(
+        F.lit("server").alias("source"), F.col("row_id").alias("source_id"),
+        F.lit(None).cast("int").alias("sheet_row"), *_SHARED_COLUMNS)
+    sheets = village_label(workbook_rows).withColumnRenamed("submitted_on", "submitted_at").select(
+        F.lit("workbook").alias("source"), F.col("upload_id").alias("source_id"), "sheet_row", *_SHARED_COLUMNS)
+    both = server.unionByName(sheets).withColumn("_place", F.struct("source_id", "sheet_row"))
+    return flag_duplicates(both, salt_from="_place").drop("_place")
+
+
 DAY_MICROS = 86_400_000_000
 
 

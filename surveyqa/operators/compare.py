@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -406,3 +406,66 @@ def revisit_timeliness(
         F.count_if(lag > F.lit(int(late_after_hours * hour))).alias("late"),
         (F.sum(gap).cast("double") / F.count(gap) / F.lit(float(hour))).alias("mean_gap_from_plan_hours"),
     )
+
+
+def one_slip_apart(a: Column, b: Column) -> Column:
+    """Whether two texts are equal or one typing slip apart: a character added,
+    left out or replaced, or two neighbours swapped."""
+    swapped = F.exists(
+        F.sequence(F.lit(1), F.greatest(F.length(a) - 1, F.lit(1))),
+        lambda i: F.concat(F.substring(a, F.lit(1), i - 1), F.substring(a, i + 1, F.lit(1)), F.substring(a, i, F.lit(1)),
+                           F.substring(a, i + 2, F.length(a))) == b)
+    return (F.levenshtein(a, b) <= 1) | ((F.length(a) == F.length(b)) & swapped)
+
+
+def _with_slips(ids: DataFrame, text: str) -> DataFrame:
+    """Each id under its text and under every text with one character left out.
+
+    Two texts one slip apart share such a form; an equality join on it finds them.
+    """
+    c = F.col(text)
+    shorter = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(c), F.lit(1))),
+        lambda i: F.concat(F.substring(c, F.lit(1), i - 1), F.substring(c, i + 1, F.length(c))))
+    return ids.withColumn("_form", F.explode(F.array_distinct(F.concat(F.array(c), shorter))))
+
+
+def repair_revisit_ids(
+    main: DataFrame, revisits: DataFrame, variables: Sequence[str] = DEFAULT_VARIABLES, key: str = "household_id"
+) -> DataFrame:
+    """Households that an unknown revisit id may stand for, with the answers that agree.
+
+    Candidates are main-survey ids at most one typing slip away, ignoring case
+    and outer white space.  ``matches`` is the most answers that one form of
+    the candidate shares with the revisit; the candidates with the most are
+    ``is_best``.  A revisit without candidates keeps one row without one.
+    """
+    vars_ = compared_variables(main, revisits, variables)
+    mt, rt = column_types(main), column_types(revisits)
+    orphans = orphan_revisits(main, revisits.where(F.col(key).isNotNull()), key)
+    asked = _with_slips(
+        orphans.select(F.col(key).alias("_asked")).distinct().withColumn("_asked_text", normalized_name("_asked")), "_asked_text")
+    known = _with_slips(
+        main.where(F.col(key).isNotNull()).select(F.col(key).alias("candidate_id")).distinct()
+        .withColumn("_known_text", normalized_name("candidate_id")), "_known_text")
+    candidates = known.join(asked, "_form").where(
+        one_slip_apart(F.col("_asked_text"), F.col("_known_text"))).select("_asked", "candidate_id").distinct()
+
+    # Of a candidate's forms only the different sets of answers matter.
+    answers = F.struct(*[answer_key(F.col(v), mt[v], rt[v]).alias(v) for v in vars_])
+    wanted = candidates.select(F.col("candidate_id").alias("_wanted")).distinct()
+    given = salted_join(main, wanted, key, "_wanted", "left_semi", null_safe=False).select(
+        F.col(key).alias("candidate_id"), answers.alias("_given")).distinct()
+    told = orphans.select(
+        F.col("row_id").alias("revisit_row_id"), F.col(key).alias("household_id"),
+        F.struct(*[answer_key(F.col(v), rt[v], mt[v]).alias(v) for v in vars_]).alias("_told"))
+    same = sum((F.col(f"_given.{v}").eqNullSafe(F.col(f"_told.{v}")).cast("int") for v in vars_), F.lit(0))
+    scored = (
+        told.join(candidates, F.col("household_id") == F.col("_asked"), "left").join(given, "candidate_id", "left")
+        .groupBy("revisit_row_id", "household_id", "candidate_id")
+        .agg(F.max(F.when(F.col("candidate_id").isNotNull(), same).otherwise(0)).alias("matches"))
+    )
+    most = F.max("matches").over(Window.partitionBy("revisit_row_id"))
+    return scored.select(
+        "revisit_row_id", "household_id", "candidate_id", "matches",
+        (F.col("candidate_id").isNotNull() & (F.col("matches") == most)).alias("is_best"))

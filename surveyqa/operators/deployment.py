@@ -361,3 +361,24 @@ def unreached_villages(frame: DataFrame, submissions: DataFrame) -> DataFrame:
     ).where(F.col("_vl").isNotNull() & F.col("_vv").isNotNull()).distinct()
     cond = (F.col("lga") == F.col("_vl")) & (F.col("village") == F.col("_vv"))
     return planned.join(visited, cond, "left_anti")
+
+
+def schedule_adherence(frame: DataFrame, submissions: DataFrame, plan: TeamPlan = DEFAULT_PLAN) -> DataFrame:
+    """Scheduled villages with the day interviewing began there, against the planned day.
+
+    Forms belong to a village by LGA, ward and village name, compared after
+    stripping outer white space and ignoring case.  They are reduced to one
+    row per village before they meet the schedule.
+    """
+    names = ("lga", "ward", "village")
+    begun = submissions.where(F.col("interviewed_at").isNotNull()).groupBy(
+        *[normalized_name(n).alias(f"_{n}") for n in names]
+    ).agg(F.count(F.lit(1)).alias("_interviews"), F.to_date(F.min("interviewed_at")).alias("first_day"))
+    same = [normalized_name(n) == F.col(f"_{n}") for n in names]
+    days_off = F.datediff("first_day", "survey_date")
+    status = (
+        F.when(F.col("first_day").isNull(), "unvisited").when(days_off == 0, "on_day")
+        .when(days_off < 0, "early").otherwise("late"))
+    return village_assignments(frame, plan).join(begun, same, "left").select(
+        "row_id", "survey_date", *names, "supervisor", F.coalesce("_interviews", F.lit(0)).alias("interviews"),
+        "first_day", days_off.alias("days_off"), status.alias("status"))

@@ -157,6 +157,36 @@ def eligible_frequency_table(df: DataFrame, variable: str = "nets_ok", key: str
     return frequency_table(df.where(eligible_interview()), variable, None, key)
 
 
+def campaign_results(df: DataFrame, key: str = KEY) -> DataFrame:
+    """Per LGA and overall: households, people, campaign nets, and two shares.
+
+    Counts the first eligible interview of every household.  ``hung_pct`` is
+    the share of nets that hang; ``covered_pct`` the nets that hang per
+    sleeping space (over 100 where there are more nets than spaces).  A share
+    only uses rows that answered both of its questions, and is 0 without any.
+    """
+    kept = first_per_household(df.where(eligible_interview()), key)
+    hung, packed, spaces = F.col("nets_hung"), F.col("nets_not_hung"), F.col("sleeping_spaces")
+    both, slept = hung.isNotNull() & packed.isNotNull(), hung.isNotNull() & spaces.isNotNull()
+    sums = {
+        "people": F.col("people"), "nets_hung": hung, "nets_not_hung": packed,
+        "_hung": F.when(both, hung), "_nets": F.when(both, hung + packed),
+        "_covered": F.when(slept, hung), "_spaces": F.when(slept, spaces),
+    }
+    groups = kept.groupBy("lga").agg(
+        F.count(F.lit(1)).alias("households"), *[F.coalesce(F.sum(c), F.lit(0)).alias(n) for n, c in sums.items()])
+    total = groups.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("households", *sums)])
+    rows = groups.withColumn("is_total", F.lit(False)).unionByName(
+        total.select(F.lit("Total").alias("lga"), "*", F.lit(True).alias("is_total")))
+
+    def share(part: str, whole: str) -> Column:
+        return F.coalesce(F.try_divide(F.lit(100.0) * F.col(part), F.col(whole).cast("double")), F.lit(0.0))
+
+    return rows.select(
+        "lga", "is_total", "households", "people", "nets_hung", "nets_not_hung",
+        share("_hung", "_nets").alias("hung_pct"), share("_covered", "_spaces").alias("covered_pct"))
+
+
 def frequency_tables(
     df: DataFrame, variables: Sequence[str] = CATEGORICAL_ANSWERS, key: str = KEY
 ) -> DataFrame:

@@ -1,7 +1,6 @@
 """Cleaning and coverage reports over a folder of survey tables.
 
-Reports "for one LGA" default to the busiest LGA of the table (most rows,
-ties by name), chosen by Spark inside the query; pass ``lga`` to choose.
+Reports that can show one LGA take it as ``lga``; without it they keep all.
 The ``.sql`` files beside this module state the same results in plain SQL.
 """
 
@@ -10,28 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyqa.functions.predicates import Condition
+from surveyqa.functions.predicates import Condition, Group
 from surveyqa.operators import cleaning as K
 from surveyqa.plans.common import busiest, read_sql
+from surveyqa.plans.ingest import merge_reuploaded_workbooks
 from surveyqa.session import new_run_dir
 from surveyqa.sources.csv_sink import export_csv, read_back_text
 from surveyqa.sources.tables import read_path, read_table, table_path
 
-_BUSIEST = "busiest"
-
-
 def _submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "submissions")
 
 
-def _lga(df: DataFrame, lga: str | Column | None) -> str | Column | None:
-    return busiest(df, "lga") if lga == _BUSIEST else lga
-
-
-def filter_lga_report(spark: SparkSession, tables_dir: str, lga: str | Column | None = _BUSIEST) -> DataFrame:
-    """Submissions of one LGA (exact spelling)."""
+def filter_lga_report(spark: SparkSession, tables_dir: str, lga: str | Column | None = None) -> DataFrame:
+    """Submissions of one LGA (exact spelling), or all."""
     df = _submissions(spark, tables_dir)
-    return K.filter_lga(df, _lga(df, lga)).select("row_id", "household_id", "lga")
+    return K.filter_lga(df, lga).select("row_id", "household_id", "lga")
 
 
 def village_label_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,11 +38,11 @@ def flag_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicates_only_report(
-    spark: SparkSession, tables_dir: str, lga: str | Column | None = _BUSIEST
+    spark: SparkSession, tables_dir: str, lga: str | Column | None = None
 ) -> DataFrame:
-    """Flagged submissions of one LGA, first occurrences included."""
+    """Flagged submissions of one LGA or all, first occurrences included."""
     df = _submissions(spark, tables_dir)
-    return K.duplicates_only(df, _lga(df, lga)).select("row_id", "household_id", "lga")
+    return K.duplicates_only(df, lga).select("row_id", "household_id", "lga")
 
 
 def first_per_household_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,20 +57,20 @@ def sort_by_household_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_rows_report(
-    spark: SparkSession, tables_dir: str, lga: str | Column | None = _BUSIEST, n: int = 100_000
+    spark: SparkSession, tables_dir: str, lga: str | Column | None = None, n: int = 100_000
 ) -> DataFrame:
-    """The first ``n`` submissions of one LGA in household order."""
+    """The first ``n`` submissions of one LGA, or of all, in household order."""
     df = _submissions(spark, tables_dir)
     rows = df.select("row_id", "household_id", "lga")
-    return K.preview_rows(rows, _lga(df, lga), n).select("row_id", "household_id", "position")
+    return K.preview_rows(rows, lga, n).select("row_id", "household_id", "position")
 
 
 def coverage_counts_report(
-    spark: SparkSession, tables_dir: str, lga: str | Column | None = _BUSIEST
+    spark: SparkSession, tables_dir: str, lga: str | Column | None = None
 ) -> DataFrame:
-    """Total, valid and duplicate counts of one LGA."""
+    """Total, valid and duplicate counts of one LGA, or of all."""
     df = _submissions(spark, tables_dir)
-    return K.coverage_counts(df, _lga(df, lga))
+    return K.coverage_counts(df, lga)
 
 
 def eligible_interviews_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,15 +140,19 @@ def enumerator_daily_load_report(spark: SparkSession, tables_dir: str) -> DataFr
     return K.enumerator_daily_load(_submissions(spark, tables_dir))
 
 
-def clean_submissions(spark: SparkSession, submissions_path: str, out_dir: str) -> DataFrame:
+def clean_submissions(
+    spark: SparkSession, submissions_path: str, out_dir: str, lga: str | Column | None = None
+) -> DataFrame:
     """The cleaning job: label, flag, write the cleaned table and coverage counts.
 
+    With ``lga`` only its rows are written; flags are set over the whole table first.
+
     ``out_dir/cleaned`` holds every row with ``is_duplicate`` first, sorted by
     household id (missing last) then row id; ``out_dir/coverage`` holds the
     total, valid and duplicate counts.  Returns the cleaned table read back.
     """
     df = read_path(spark, submissions_path, "submissions")
-    cleaned = K.clean_submissions(df).orderBy(*K.household_order())
+    cleaned = K.filter_lga(K.clean_submissions(df), lga).orderBy(*K.household_order())
     cleaned.write.mode("errorifexists").parquet(f"{out_dir}/cleaned")
     stored = spark.read.parquet(f"{out_dir}/cleaned")
     K.coverage_counts(stored).write.mode("errorifexists").parquet(f"{out_dir}/coverage")
@@ -168,9 +165,11 @@ def clean_submissions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("row_id", "household_id", "lga", "village", "village_label", "is_duplicate")
 
 
-def export_cleaned_csv(spark: SparkSession, submissions_path: str, out_dir: str) -> DataFrame:
-    """Write the cleaned submissions as CSV, one folder per LGA; return the text read back."""
-    cleaned = K.clean_submissions(read_path(spark, submissions_path, "submissions"))
+def export_cleaned_csv(
+    spark: SparkSession, submissions_path: str, out_dir: str, lga: str | Column | None = None
+) -> DataFrame:
+    """Write the cleaned submissions (of one LGA, or all) as CSV, one folder per LGA; return the text read back."""
+    cleaned = K.filter_lga(K.clean_submissions(read_path(spark, submissions_path, "submissions")), lga)
     export_csv(cleaned, out_dir, partition_by=["lga"])
     return read_back_text(spark, out_dir, cleaned.columns)
 
@@ -178,10 +177,73 @@ def export_cleaned_csv(spark: SparkSession, submissions_path: str, out_dir: str)
 def export_cleaned_csv_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export a folder's cleaned submissions to a fresh run folder and read them back."""
     out = export_cleaned_csv(spark, table_path(tables_dir, "submissions"), new_run_dir(spark, "export_cleaned_csv"))
-    cols = ["row_id", "is_duplicate", "village_label"] + [
-        c for c in out.columns if c not in ("row_id", "is_duplicate", "village_label")
-    ]
-    return out.select(*cols)
+    return out.select(*_id_first(out))
+
+
+def _id_first(df: DataFrame) -> list[str]:
+    first = ["row_id", "is_duplicate", "village_label"]
+    return first + [c for c in df.columns if c not in first]
+
+
+# Unusual households or nets not in use, among forms with an id and full consent.
+FOLLOW_UP_SEARCH = Group(
+    (
+        Group((Condition("people", "between", (1, 8), negate=True),
+               Condition("nets_ok", "contains", "yes", ignore_case=True, negate=True)), "or"),
+        Group((Condition("consent", "contains", "no", ignore_case=True), Condition("household_id", "empty")), "or",
+              negate=True),
+    ),
+)
+
+
+def export_search_results(
+    spark: SparkSession, submissions_path: str, out_dir: str, search: Condition | Group,
+    lga: str | Column | None = None,
+) -> DataFrame:
+    """Export the cleaned submissions that a nested search finds, as CSV; return the text read back.
+
+    Duplicate flags are set over the whole table before the LGA and the search apply.
+    """
+    cleaned = K.clean_submissions(read_path(spark, submissions_path, "submissions"))
+    hits = K.filter_lga(cleaned, lga).where(search.to_column())
+    export_csv(hits, out_dir)
+    return read_back_text(spark, out_dir, cleaned.columns)
+
+
+def export_search_results_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forms to follow up in the LGA with the most submissions, as exported."""
+    out = export_search_results(
+        spark, table_path(tables_dir, "submissions"), new_run_dir(spark, "export_search_results"),
+        FOLLOW_UP_SEARCH, busiest(_submissions(spark, tables_dir)))
+    return out.select(*_id_first(out))
+
+
+def resolve_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every repeat of a household's first form: resent, same answers, or a conflict."""
+    return K.resolve_duplicates(_submissions(spark, tables_dir))
+
+
+def consolidate_submissions(spark: SparkSession, submissions_path: str, uploads_path: str, out_dir: str) -> DataFrame:
+    """Join server submissions and uploaded workbooks into one survey table.
+
+    Writes ``out_dir/workbooks`` (decoded rows, upload status and quarantine),
+    ``out_dir/submissions`` (every row of both sources, repeated households
+    flagged across them) and ``out_dir/coverage`` (total, valid and duplicate
+    counts).  Returns the consolidated table read back.
+    """
+    workbooks = merge_reuploaded_workbooks(spark, uploads_path, f"{out_dir}/workbooks")
+    K.consolidate(read_path(spark, submissions_path, "submissions"), workbooks).write.mode("errorifexists").parquet(
+        f"{out_dir}/submissions")
+    stored = spark.read.parquet(f"{out_dir}/submissions")
+    K.coverage_counts(stored).write.mode("errorifexists").parquet(f"{out_dir}/coverage")
+    return stored
+
+
+def consolidate_submissions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consolidate a folder's submissions and workbooks into a fresh run folder."""
+    return consolidate_submissions(
+        spark, table_path(tables_dir, "submissions"), table_path(tables_dir, "workbook_uploads"),
+        new_run_dir(spark, "consolidate_submissions"))
 
 
 def reference_sql(name: str) -> str:

@@ -2,4 +2,4 @@ WITH flagged AS (
     SELECT row_id, household_id, lga, count(*) OVER (PARTITION BY household_id) > 1 AS is_duplicate
     FROM submissions
 )
-SELECT row_id, household_id, lga FROM flagged WHERE is_duplicate AND lga = (SELECT lga FROM submissions WHERE lga IS NOT NULL GROUP BY lga ORDER BY count(*) DESC, lga LIMIT 1)
+SELECT row_id, household_id, lga FROM flagged WHERE is_duplicate

@@ -1,2 +1,2 @@
--- Submissions of the busiest LGA (most rows, ties by name), exact spelling.
-SELECT row_id, household_id, lga FROM submissions WHERE lga = (SELECT lga FROM submissions WHERE lga IS NOT NULL GROUP BY lga ORDER BY count(*) DESC, lga LIMIT 1)
+-- Without a chosen LGA every submission is kept.
+SELECT row_id, household_id, lga FROM submissions

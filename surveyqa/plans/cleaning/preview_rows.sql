@@ -1,5 +1,5 @@
 SELECT row_id, household_id, position FROM (
     SELECT row_id, household_id,
            row_number() OVER (ORDER BY household_id ASC NULLS LAST, row_id) AS position
-    FROM submissions WHERE lga = (SELECT lga FROM submissions WHERE lga IS NOT NULL GROUP BY lga ORDER BY count(*) DESC, lga LIMIT 1)
+    FROM submissions
 ) WHERE position <= 100000

@@ -12,9 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyqa.operators import compare as C
+from surveyqa.operators.tabulate import submissions_with_total
 from surveyqa.plans.common import read_sql
 from surveyqa.session import new_run_dir
-from surveyqa.sources.tables import read_path, read_table
+from surveyqa.sources.csv_sink import export_csv, read_back_text
+from surveyqa.sources.tables import read_path, read_table, table_path
+
+
+DETAIL_COLUMNS = (
+    "main_row_id", "revisit_row_id", "variable", "village_label", "household_id",
+    "main_value", "revisit_value", "match", "score",
+)
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -88,10 +96,7 @@ def pair_visits_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_detail_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per pair and compared variable with both answers and the score."""
     main, rev = _tables(spark, tables_dir)
-    return C.compare_detail(main, rev).select(
-        "main_row_id", "revisit_row_id", "variable", "village_label", "household_id",
-        "main_value", "revisit_value", "match", "score",
-    )
+    return C.compare_detail(main, rev).select(*DETAIL_COLUMNS)
 
 
 def mismatched_answers_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,8 +155,6 @@ def compare_revisits(
 
 def compare_revisits_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the comparison job on a folder of tables into a fresh run folder."""
-    from surveyqa.sources.tables import table_path
-
     return compare_revisits(
         spark,
         table_path(tables_dir, "submissions"),
@@ -160,5 +163,33 @@ def compare_revisits_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repair_revisit_ids_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Households that unknown revisit ids may stand for."""
+    main, rev = _tables(spark, tables_dir)
+    return C.repair_revisit_ids(main, rev)
+
+
+def export_report_tables(
+    spark: SparkSession, submissions_path: str, revisits_path: str, out_dir: str, lga: str | Column | None = None
+) -> DataFrame:
+    """Export the detailed comparison and the per-LGA pivot table as CSV.
+
+    Writes ``out_dir/comparison`` (``lga`` filters its main-survey rows) and
+    ``out_dir/pivot`` (with its Total row).  Returns the comparison's text read back.
+    """
+    main = read_path(spark, submissions_path, "submissions")
+    detail = C.compare_detail(main, read_path(spark, revisits_path, "revisits"), lga=lga).select(*DETAIL_COLUMNS)
+    export_csv(detail, f"{out_dir}/comparison")
+    export_csv(submissions_with_total(main), f"{out_dir}/pivot")
+    return read_back_text(spark, f"{out_dir}/comparison", DETAIL_COLUMNS)
+
+
+def export_report_tables_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export a folder's comparison and pivot tables to a fresh run folder."""
+    return export_report_tables(
+        spark, table_path(tables_dir, "submissions"), table_path(tables_dir, "revisits"),
+        new_run_dir(spark, "export_report_tables"))
+
+
 def reference_sql(name: str) -> str:
     return read_sql(__file__, name)

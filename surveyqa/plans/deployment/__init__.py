@@ -109,6 +109,11 @@ def unreached_villages_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return Dp.unreached_villages(_frame(spark, tables_dir), read_table(spark, tables_dir, "submissions"))
 
 
+def schedule_adherence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether interviewing began on its planned day, for every scheduled village."""
+    return Dp.schedule_adherence(_frame(spark, tables_dir), read_table(spark, tables_dir, "submissions"))
+
+
 def plan_deployment(
     spark: SparkSession,
     frame_path: str,

@@ -68,6 +68,19 @@ def suspect_positions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.suspect_positions(_points(spark, tables_dir))
 
 
+def check_interview_places_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every form's LGA by its GPS position, against the LGA written on it."""
+    return G.interview_places(read_table(spark, tables_dir, "submissions"), read_table(spark, tables_dir, "lga_areas"))
+
+
+def map_progress_layer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every geolocated household: interviewed, revisited or still to be reached."""
+    out = G.progress(
+        _points(spark, tables_dir), read_table(spark, tables_dir, "submissions"), read_table(spark, tables_dir, "revisits"))
+    return out.select(
+        "row_id", "lga", "ward", "village", "household_id", "lat", "lon", "interviews", "revisits", "status")
+
+
 def household_map_layer(spark: SparkSession, points_path: str, out_dir: str, cell_degrees: float = 0.01) -> DataFrame:
     """The map-layer job for every LGA.
 

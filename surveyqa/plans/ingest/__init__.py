@@ -85,3 +85,24 @@ def merge_reuploaded_workbooks_report(spark: SparkSession, tables_dir: str) -> D
     return merge_reuploaded_workbooks(
         spark, table_path(tables_dir, "workbook_uploads"), new_run_dir(spark, "merge_reuploaded_workbooks")
     )
+
+
+def workbook_corrections(spark: SparkSession, uploads_path: str, out_dir: str) -> DataFrame:
+    """Audit what each renewed upload of a workbook changed.
+
+    Writes ``out_dir/decoded`` (as :func:`ingest_workbooks`), ``out_dir/versions``
+    (both versions of every sheet row) and ``out_dir/changes`` (both uploads,
+    sheet row, column, old and new value).  Returns the counts per pair of uploads.
+    """
+    rows = ingest_workbooks(spark, uploads_path, f"{out_dir}/decoded")
+    pairs = W.upload_pairs(spark.read.parquet(f"{out_dir}/decoded/status"))
+    W.compared_uploads(rows, pairs).write.mode("errorifexists").parquet(f"{out_dir}/versions")
+    versions = spark.read.parquet(f"{out_dir}/versions")
+    W.changed_values(versions).write.mode("errorifexists").parquet(f"{out_dir}/changes")
+    return W.correction_counts(pairs, versions)
+
+
+def workbook_corrections_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit a folder's upload log into a fresh run folder; the counts."""
+    return workbook_corrections(
+        spark, table_path(tables_dir, "workbook_uploads"), new_run_dir(spark, "workbook_corrections"))

@@ -8,12 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from surveyqa.operators import tabulate as Tb
-from surveyqa.plans.common import busiest, read_sql
+from surveyqa.plans.common import read_sql
 from surveyqa.session import new_run_dir
 from surveyqa.sources.tables import read_path, read_table, table_path
 
-_BUSIEST = "busiest"
-
 
 def _submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "submissions")
@@ -40,12 +38,11 @@ def cross_tab_mean_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def frequency_counts_report(
-    spark: SparkSession, tables_dir: str, lga: str | Column | None = _BUSIEST
+    spark: SparkSession, tables_dir: str, lga: str | Column | None = None
 ) -> DataFrame:
-    """Chart data for the nets-used answer in one LGA (the busiest by default)."""
+    """Chart data for the nets-used answer in one LGA, or in all."""
     df = _submissions(spark, tables_dir)
-    chosen = busiest(df, "lga") if lga == _BUSIEST else lga
-    return Tb.frequency_counts(df, "nets_ok", chosen).orderBy("households", "answer", ascending=[False, True])
+    return Tb.frequency_counts(df, "nets_ok", lga).orderBy("households", "answer", ascending=[False, True])
 
 
 def frequency_table_report(spark: SparkSession, tables_dir: str, lga: str | Column | None = None) -> DataFrame:
@@ -63,6 +60,11 @@ def eligible_frequency_table_report(spark: SparkSession, tables_dir: str) -> Dat
     return Tb.eligible_frequency_table(_submissions(spark, tables_dir), "nets_ok")
 
 
+def campaign_results_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline results per LGA and overall, over eligible households."""
+    return Tb.campaign_results(_submissions(spark, tables_dir))
+
+
 def tabulate_submissions(spark: SparkSession, submissions_path: str, out_dir: str) -> DataFrame:
     """The tabulation job: frequency tables of every categorical answer and the
     per-LGA group table with its total.

@@ -85,12 +85,24 @@ WORKBOOK_UPLOADS = T.StructType(
     ]
 )
 
+LGA_AREAS = T.StructType(
+    [
+        T.StructField("area_id", T.LongType(), False),
+        T.StructField("lga", T.StringType(), False),
+        T.StructField("min_lat", T.DoubleType(), False),
+        T.StructField("max_lat", T.DoubleType(), False),
+        T.StructField("min_lon", T.DoubleType(), False),
+        T.StructField("max_lon", T.DoubleType(), False),
+    ]
+)
+
 SCHEMAS = {
     "village_frame": VILLAGE_FRAME,
     "household_points": HOUSEHOLD_POINTS,
     "submissions": SUBMISSIONS,
     "revisits": REVISITS,
     "workbook_uploads": WORKBOOK_UPLOADS,
+    "lga_areas": LGA_AREAS,
 }
 
 

@@ -32,15 +32,12 @@ from surveyqa.operators.compare import (
     rate,
 )
 from surveyqa.sources.tables import REVISITS
+from surveyqa.streaming.landing import read_landing
 
 
-def read_revisits_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def read_revisits_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """Revisits arriving as Parquet files in ``landing_dir``, oldest first."""
-    return (
-        spark.readStream.schema(REVISITS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+    return read_landing(spark, landing_dir, REVISITS, files_per_batch)
 
 
 def store_main_counts(

@@ -1,74 +1,71 @@
 """Duplicate alerts: flag each arriving form whose household id was already received.
 
-The stream is grouped by household id with ``applyInPandasWithState``; the
-state of an id is the row id of its first arrival.  Within a micro-batch a
-group's forms are ordered by (submitted_at, row_id), so the first arrival is
-exact even when several forms of one household arrive together.  Alerts go
-to a file sink, which records each committed micro-batch and writes every
-alert exactly once across restarts.  Forms without a household id raise no
-alert.
+Every micro-batch is handled as a batch query.  Its first form per household is
+found by an aggregation and compared with the stored first arrivals of earlier
+batches; new households are added to these, and every other form of the batch
+becomes an alert.  A household id that holds a large share of the forms is
+aggregated before any shuffle and spread over several tasks when alerts are
+made.  Both tables are written per batch id: a batch repeated after a restart
+replaces its own folder and ignores what it had stored before, so every alert
+is written once.  Forms without a household id raise no alert.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-ALERT_SCHEMA = "row_id long, household_id string, submitted_at timestamp_ntz, first_row_id long"
-STATE_SCHEMA = "first_row_id long"
-
-
-def _alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    frame = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if len(frame) == 1 and not state.exists:
-        # The common case: a household's first form; remember it, no alert.
-        state.update((int(frame["row_id"].iat[0]),))
-        return
-    frame = frame.sort_values(["submitted_at", "row_id"], kind="stable")
-    if state.exists:
-        first = int(state.get[0])
-        alerts = frame
-    else:
-        first = int(frame["row_id"].iat[0])
-        alerts = frame.iloc[1:]
-        state.update((first,))
-    yield pd.DataFrame(
-        {
-            "row_id": alerts["row_id"].astype("int64").to_numpy(),
-            "household_id": key[0],
-            "submitted_at": alerts["submitted_at"].to_numpy(),
-            "first_row_id": first,
-        }
-    )
-
-
-def duplicate_alerts(stream: DataFrame, key: str = "household_id") -> DataFrame:
-    """The alert stream of a submissions stream."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    forms = stream.where(F.col(key).isNotNull()).select(F.col(key).alias("household_id"), "row_id", "submitted_at")
-    return forms.groupBy("household_id").applyInPandasWithState(
-        _alerts, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+
+from surveyqa.operators.skew import salted_join
+
+ALERT_COLUMNS = ("row_id", "household_id", "submitted_at", "first_row_id")
+_FIRST_SCHEMA = "household_id string, first_row_id long, is_new boolean, batch_id long"
+
+
+def first_arrivals(forms: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The first form ever received of every household in ``forms``.
+
+    ``known`` holds ``household_id, first_row_id`` of households seen before;
+    ``is_new`` marks those it lacks.
+    """
+    here = forms.groupBy("household_id").agg(F.min(F.struct("submitted_at", "row_id")).alias("_first"))
+    if known is None:
+        return here.select("household_id", F.col("_first.row_id").alias("first_row_id"), F.lit(True).alias("is_new"))
+    # Inner join first: the batch's few households can be broadcast to the many stored ones.
+    seen = known.join(here.select("household_id"), "household_id").withColumnRenamed("first_row_id", "_seen")
+    return here.join(seen, "household_id", "left").select(
+        "household_id", F.coalesce("_seen", "_first.row_id").alias("first_row_id"), F.col("_seen").isNull().alias("is_new"))
+
+
+def duplicate_alerts(forms: DataFrame, firsts: DataFrame) -> DataFrame:
+    """All forms but the first of their household, with that first form's row id."""
+    firsts = firsts.select(F.col("household_id").alias("_key"), "first_row_id")
+    return salted_join(forms, firsts, "household_id", "_key", "inner", null_safe=False).where(
+        F.col("row_id") != F.col("first_row_id")).select(*ALERT_COLUMNS)
 
 
 def start_duplicate_alerts(
     stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Write alerts to ``out_dir`` (Parquet), progress to ``checkpoint_dir``."""
-    writer = (
-        duplicate_alerts(stream)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    """Write alerts and first arrivals below ``out_dir``, progress to ``checkpoint_dir``."""
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        forms = batch.where(F.col("household_id").isNotNull()).select("row_id", "household_id", "submitted_at")
+        known = None
+        if batch_id:
+            stored = spark.read.schema(_FIRST_SCHEMA).parquet(f"{out_dir}/first_arrivals")
+            known = stored.where((F.col("batch_id") < batch_id) & F.col("is_new")).select("household_id", "first_row_id")
+        here = f"{out_dir}/first_arrivals/batch_id={batch_id}"
+        first_arrivals(forms, known).write.mode("overwrite").parquet(here)
+        duplicate_alerts(forms, spark.read.parquet(here)).write.mode("overwrite").parquet(
+            f"{out_dir}/alerts/batch_id={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every alert raised so far."""
+    return spark.read.parquet(f"{out_dir}/alerts").select(*ALERT_COLUMNS)

@@ -20,18 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from surveyqa.sources.tables import SUBMISSIONS
+from surveyqa.streaming.landing import read_landing
 from surveyqa.streaming.sinks import latest_values, write_update_log
 
 KEYS = ["interview_date", "lga"]
 
 
-def read_submissions_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def read_submissions_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """Submissions arriving as Parquet files in ``landing_dir``, oldest first."""
-    return (
-        spark.readStream.schema(SUBMISSIONS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+    return read_landing(spark, landing_dir, SUBMISSIONS, files_per_batch)
 
 
 def forms_per_day(stream: DataFrame) -> DataFrame:

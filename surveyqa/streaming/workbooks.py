@@ -21,15 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from surveyqa.sources import workbooks as W
 from surveyqa.sources.tables import WORKBOOK_UPLOADS
+from surveyqa.streaming.landing import read_landing
 
 
-def read_uploads_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def read_uploads_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """Upload log rows arriving as Parquet files in ``landing_dir``, oldest first."""
-    return (
-        spark.readStream.schema(WORKBOOK_UPLOADS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+    return read_landing(spark, landing_dir, WORKBOOK_UPLOADS, files_per_batch)
 
 
 def start_ingest(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:

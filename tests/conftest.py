@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("village_frame", "household_points", "submissions", "revisits", "workbook_uploads")
+TABLES = ("village_frame", "household_points", "submissions", "revisits", "workbook_uploads", "lga_areas")
 
 
 def data_root() -> str:

@@ -36,7 +36,7 @@ def test_duplicate_alerts_across_batches_and_restarts(spark):
     # Restart after new files land: earlier ids are remembered, nothing repeats.
     _land(spark, landing, [(6, "A", "East", 1, 6), (7, "C", "East", 1, 7), (8, None, "East", 1, 8)])
     SD.start_duplicate_alerts(SC.read_submissions_stream(spark, landing), out, ckpt).awaitTermination()
-    got = sorted((r.row_id, r.household_id, r.first_row_id) for r in spark.read.parquet(out).collect())
+    got = sorted((r.row_id, r.household_id, r.first_row_id) for r in SD.alerts(spark, out).collect())
     assert got == [(3, "A", 1), (4, "B", 2), (6, "A", 1)]
 
 
