@@ -120,7 +120,8 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
                  .bitwiseOR(low_bits(part, bit)).alias("rest"))
         for i, part in enumerate(parts) for bit in range(width)
     ]
-    tasks = max(1, prints.count() * len(variants) // VARIANTS_PER_TASK)
+    # Every core takes part; beyond that, tasks of a bounded size.
+    tasks = max(prints.sparkSession.sparkContext.defaultParallelism, prints.count() * len(variants) // VARIANTS_PER_TASK)
     shared = save(
         prints.repartition(tasks).select("fingerprint", F.inline(F.array(*variants))).groupBy("segment", "deleted", "rest")
         .agg(F.count("*").alias("n"), F.min("fingerprint").alias("node"), F.max("fingerprint").alias("other"))
