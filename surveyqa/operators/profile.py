@@ -3,9 +3,9 @@
 Profiles take one aggregation for counts and ranges, and one for distinct
 values: every column is unpivoted to ``(column, value)`` and deduplicated
 with map-side partial aggregation, so low-cardinality columns collapse
-before the shuffle.  Long text values are replaced by a SHA-256 digest
-before deduplication, so a column of long free text shuffles 64 characters
-per distinct value instead of the text itself.
+before the shuffle.  Text is replaced by its SHA-256 digest before
+deduplication, so a column of free text shuffles 64 characters per distinct
+value, however long the text.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from surveyqa.functions.text import plain_number_text
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FLOATING = (T.FloatType, T.DoubleType, T.DecimalType)
-_DIGEST_ABOVE = 64
 
 _TYPE_NAMES = {
     "bigint": "BIGINT", "int": "INT", "smallint": "SMALLINT", "tinyint": "TINYINT",
@@ -48,17 +47,12 @@ def _as_text(c: Column, t: T.DataType) -> Column:
 
 
 def _distinct_token(c: Column, t: T.DataType) -> Column:
-    text = c.cast("string")
-    if isinstance(t, T.StringType):
-        return F.when(F.length(c) > _DIGEST_ABOVE, F.concat(F.lit("#"), F.sha2(c, 256))).otherwise(
-            F.concat(F.lit("="), c)
-        )
-    if isinstance(t, T.BinaryType):
+    if isinstance(t, (T.StringType, T.BinaryType)):
         return F.sha2(c, 256)
     if isinstance(t, _FLOATING):
         # Fold -0.0 into 0.0 so equal numbers give one token.
         return (c.cast("double") + F.lit(0.0)).cast("string")
-    return text
+    return c.cast("string")
 
 
 def _fits_int(nn: Column, lo: Column, hi: Column) -> Column:
@@ -155,7 +149,8 @@ def narrow_types(df: DataFrame, floats: bool = False) -> tuple[DataFrame, DataFr
     output schema.
     """
     plan = narrowing_plan(df, floats)
-    target = {r["column_name"]: r["to_type"] for r in plan.collect()}
+    rows = plan.collect()
+    target = {r["column_name"]: r["to_type"] for r in rows}
     casts = {"INT": "int", "FLOAT": "float"}
     cols = [
         F.col(f"`{f.name}`").cast(casts[target[f.name]]).alias(f.name)
@@ -163,4 +158,5 @@ def narrow_types(df: DataFrame, floats: bool = False) -> tuple[DataFrame, DataFr
         else F.col(f"`{f.name}`")
         for f in df.schema.fields
     ]
-    return df.select(*cols), plan
+    # The collected rows are the plan: computing it again would scan the table twice.
+    return df.select(*cols), df.sparkSession.createDataFrame(rows, plan.schema)
