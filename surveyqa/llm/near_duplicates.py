@@ -79,15 +79,17 @@ def fingerprints(texts: list[bytes | None], words: int = SHINGLE_WORDS) -> np.nd
 
 
 def fingerprinted(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (a long holding the 64 bits) of every document."""
+    """``docs`` with ``fingerprint`` (a long holding the 64 bits) in place of ``text``."""
     ship_package(docs.sparkSession)
+    others = docs.drop("text")
+    names = others.columns
 
     def run(batches):
         for batch in slices(batches):
             prints = fingerprints(text_bytes(batch), words).view(np.int64)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "fingerprint": prints})
+            yield pa.RecordBatch.from_pydict({**{c: batch.column(c) for c in names}, "fingerprint": prints})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return docs.mapInArrow(run, others.withColumn("fingerprint", F.lit(None).cast("long")).schema)
 
 
 def _distance(a, b):
@@ -151,6 +153,13 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
     return pairs.unionByName(midpoints)
 
 
+def _with_roots(prints: DataFrame, max_distance: int) -> DataFrame:
+    """``prints`` with ``root``: the smallest fingerprint reachable over links."""
+    roots = connected_components(near_links(prints, max_distance))
+    return prints.join(roots, prints.fingerprint == roots.node, "left").select(
+        *[prints[c] for c in prints.columns], F.coalesce("root", "fingerprint").alias("root"))
+
+
 def duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of every document.
 
@@ -159,11 +168,9 @@ def duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_distance:
     Repeated rows stay; a null id never becomes a component id unless the
     whole component lacks ids.
     """
-    rows = save(fingerprinted(docs, words), "fingerprints")
+    rows = save(fingerprinted(docs.select(F.col("doc_id").cast("long"), "text"), words), "fingerprints")
     prints = save(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = connected_components(near_links(prints, max_distance))
-    rooted = prints.join(roots, prints.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+    rooted = _with_roots(prints, max_distance)
     firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(firsts, "root").select("fingerprint", "component_id")
     return rows.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -172,16 +179,23 @@ def duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_distance:
 def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """One document of every near-duplicate group, with all its columns.
 
-    The document with the smallest id stays; of rows that repeat this id, one
-    stays.  A group without any id keeps one row.
+    The document with the smallest id stays; of rows in the group that repeat
+    this id, one stays.  A group without any id keeps one row.  Ids may be
+    missing or shared by different texts, so rows are told apart by a number
+    that is saved with them.
     """
-    groups = duplicate_groups(docs, words, max_distance)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    key, mark = free_name(docs, "kept_id"), free_name(docs, "kept_null")
-    # Two plain columns stand for the id, so that nulls join and one shuffle serves both steps.
-    keyed = docs.withColumns({key: F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), mark: F.col("doc_id").isNull()})
-    chosen = kept.select(F.coalesce("doc_id", F.lit(0)).alias(key), F.col("doc_id").isNull().alias(mark))
-    return keyed.join(chosen, [key, mark], "left_semi").dropDuplicates([key, mark]).select(*docs.columns)
+    number = free_name(docs, "row_number")
+    numbered = save(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    rows = fingerprinted(numbered.select(F.col("doc_id").cast("long"), F.col(number).alias("row"), "text"), words)
+
+    def first_row(row: str, doc_id: str):
+        return F.coalesce(F.min_by(row, doc_id), F.min(row))  # min_by passes over missing ids
+
+    prints = save(
+        rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), first_row("row", "doc_id").alias("first_row")),
+        "distinct-fingerprints")
+    kept = _with_roots(prints, max_distance).groupBy("root").agg(first_row("first_row", "first_id").alias(number))
+    return numbered.join(kept, number, "left_semi").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,6 +88,15 @@ def test_duplicate_groups_of_odd_rows(odd, none):
     assert near_duplicates.keep_one_of_each(none).count() == 0
 
 
+def test_every_group_keeps_a_document_whatever_its_ids(spark):
+    texts = [prose("river stone bridge water field house", 40, seed) for seed in range(6)]
+    ids = [1, 1, None, None, None, 2]  # made up: texts that share an id or have none
+    rows = [(i, t, None, None, None, None) for i, t in zip(ids, texts)]
+    copies = [(9, texts[0], None, None, None, None), (None, texts[2], None, None, None, None), rows[5]]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame([*rows, *copies], DOCS).repartition(3)).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted(zip(texts, ids))
+
+
 def test_pieces_match_the_library(odd, none):
     library = sentencepiece.SentencePieceProcessor(model_file=merge_pieces.default_model())
     for row in merge_pieces.encode_documents(odd, decoded="score").collect():
