@@ -100,7 +100,7 @@ def mixing_plan(rows: DataFrame, weights: Sequence[int] = WEIGHTS, rounds: int =
     document, so it is offered to the smaller documents after the cut, and so
     on: this matters for sources of few documents.
     """
-    copies = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+    copies = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))  # a source can be without words
     plan = save(
         source_targets(rows, weights).withColumn("copies", copies.cast("int"))
         .withColumn("budget", F.col("target") - F.col("copies") * F.col("source_size"))
@@ -113,8 +113,9 @@ def mixing_plan(rows: DataFrame, weights: Sequence[int] = WEIGHTS, rounds: int =
             ).select("source", "size", "draw")
         cuts = _cut(open_rows, plan).withColumnRenamed("source", "of")
         most = F.lit(float("inf")) if not turn else F.col("budget")
-        # Without a cut, all that was offered fits and is taken.
-        cut = F.struct(F.coalesce("cut", F.lit(1 << DRAW_BITS)).alias("below"), most.alias("most"))
+        # Without a cut, all that was offered fits and is taken; a source without words offers nothing.
+        everything = F.when(F.col("source_size") > 0, F.lit(1 << DRAW_BITS)).otherwise(F.lit(0))
+        cut = F.struct(F.coalesce("cut", everything).alias("below"), most.alias("most"))
         plan = save(
             plan.join(cuts, _same("of"), "left").select(
                 "source", "source_size", "target", "copies",

@@ -201,6 +201,15 @@ def test_mix_meets_its_targets(spark, odd, none):
     assert source_mixing.mix_documents(none).count() == 0
 
 
+def test_a_source_without_words_gives_nothing_and_spares_the_others(spark):
+    rows = [(i, "w " * 5, None, "ac"[i % 2], None, None) for i in range(400)]
+    blank = [(1000 + i, [None, "", " \n"][i % 3], None, "b", None, None) for i in range(9)]
+    mixed = source_mixing.mix_documents(spark.createDataFrame([*rows, *blank], DOCS))
+    taken = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert set(taken) == {"a", "c"} and abs(taken["a"] - 400 * 5 / 6) <= 1 and abs(taken["c"] - 400 / 6) <= 1
+    assert source_mixing.mix_documents(spark.createDataFrame(blank, DOCS)).count() == 0
+
+
 def test_shards_are_balanced_and_growth_moves_rows_only_to_the_new_one(spark):
     rows = spark.range(20_000).withColumnRenamed("id", "doc_id")
     both = weighted_shards.with_shard(rows, "doc_id", weighted_shards.even_tree(16))
