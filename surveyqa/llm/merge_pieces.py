@@ -95,8 +95,11 @@ class MergeEncoder:
 
     @staticmethod
     def _words(text: str) -> list[str]:
-        """The words of a text with the spaces before each; one space precedes the text."""
-        return _WORDS.findall(" " + text) if text else []
+        """The words of a text with the spaces before each; one space precedes the text.
+
+        A ``SPACE`` in the text is the same symbol as a space, and pieces can join the two.
+        """
+        return _WORDS.findall(" " + text.replace(SPACE, " ")) if text else []
 
 
 @lru_cache(maxsize=2)

@@ -105,6 +105,13 @@ def test_pieces_match_the_library(odd, none):
     assert merge_pieces.encode_documents(none).count() == 0
 
 
+def test_space_symbols_in_a_text_count_as_spaces():
+    with open(merge_pieces.default_model(), "rb") as file:
+        encoder = merge_pieces.MergeEncoder(file.read())
+    texts = ["a▁ b", "a ▁b", "a▁b", "▁", " ▁", "▁ ", "▁▁ ▁ end", "a▁"]
+    assert [list(ids) for ids in encoder.encode(texts)] == encoder.library.encode(texts)
+
+
 def test_token_records_round_trip(spark, odd, none, tmp_path):
     library = Tokenizer.from_file(token_records.default_tokenizer())
     out = str(tmp_path / "records")
