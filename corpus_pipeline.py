@@ -39,8 +39,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text; the ids replace it."""
-    encoded = merge_pieces.encode_documents(docs)
+    """Encode every text; the ids and the text decoded from them replace it."""
+    encoded = merge_pieces.encode_documents(docs, decoded="decoded")
     return encoded.drop("text")
 
 

@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from surveyqa.llm import (
     checksums, components, compression_quality, curve_neighbours, language_codes, merge_pieces, near_duplicates,
     quality_cascade, source_mixing, token_records, warc_fixity, weighted_shards,
@@ -105,6 +106,15 @@ def test_pieces_match_the_library(odd, none):
     assert merge_pieces.encode_documents(none).count() == 0
 
 
+def test_the_last_stage_gives_ids_and_decoded_text(odd, spark):
+    library = sentencepiece.SentencePieceProcessor(model_file=merge_pieces.default_model())
+    _, stage = corpus_pipeline.STAGES[-1]
+    rows = stage(spark, odd, "").collect()
+    assert len(rows) == odd.count() and "text" not in rows[0]
+    assert all(row.decoded == library.decode(row.ids) for row in rows)
+    assert "a  b   c" in {row.decoded for row in rows}
+
+
 def test_space_symbols_in_a_text_count_as_spaces():
     with open(merge_pieces.default_model(), "rb") as file:
         encoder = merge_pieces.MergeEncoder(file.read())
