@@ -2,14 +2,18 @@
 
 Every record of an archive is hashed.  A tree node holds the hash of up to 256
 ordered children and the offset range that they cover, up to one root for the
-whole archive.  Equal roots mean equal replicas; otherwise the audit descends
-only into branches whose hashes differ and ends at the damaged records.
+whole archive.  What follows the last record of a file is hashed like one more
+record, so equal roots mean that every file of the archive is equal in both
+replicas; otherwise the audit descends only into branches whose hashes differ
+and ends at the damaged records.  Files that only the replica has show in the
+folder lists.
 """
 
 from __future__ import annotations
 
 import gzip
 import hashlib
+import posixpath
 import uuid
 
 import pyarrow as pa
@@ -21,9 +25,10 @@ from pyspark.sql import functions as F
 from surveyqa.llm.workers import save, ship_package, slices
 
 FANOUT_BITS = 8
-RECORD_BITS = 24  # records of one file
+RECORD_BITS = 24  # records of one file, with the range after them
 LEVELS = 6  # three inside a file, three over up to 2**24 files
 INDEX = "page_id long, part int, file string, number long, offset long, length long"
+CHUNK = 1 << 24  # bytes read at a time
 
 
 def warc_record(url: str | None, html: str | None, page_id: int | None, date: str) -> bytes:
@@ -81,11 +86,22 @@ _ARROW_INDEX = pa.schema([
     ("offset", pa.int64()), ("length", pa.int64())])
 
 
+def with_ends(index: DataFrame) -> DataFrame:
+    """The index and, for each file, one range more: all that follows the last record.
+
+    It has no page and no length, and is empty in a sound file.
+    """
+    ends = index.groupBy("part", "file").agg(
+        (F.max("number") + 1).alias("number"), F.max(F.col("offset") + F.col("length")).alias("offset"))
+    return index.unionByName(ends, allowMissingColumns=True)
+
+
 def record_hashes(index: DataFrame, archive_dir: str) -> DataFrame:
     """The tree's leaves: a SHA-256 for each indexed offset range of one replica.
 
-    A range that a truncated file lacks hashes as what is left of it, and a
-    missing file as if it were empty: both then differ from a sound replica.
+    A range without a length reaches to the end of the file.  A range that a
+    truncated file lacks hashes as what is left of it, and a missing file as if
+    it were empty: both then differ from a sound replica.
     """
     ship_package(index.sparkSession)
 
@@ -101,8 +117,11 @@ def record_hashes(index: DataFrame, archive_dir: str) -> DataFrame:
                     there = store.get_file_info(f"{folder}/{name}").type == fs.FileType.File
                     opened, file = name, store.open_input_file(f"{folder}/{name}") if there else None
                     size = file.size() if file else 0
-                data = file.read_at(min(length, size - offset), offset) if offset < size else b""
-                hashes.append(hashlib.sha256(data).hexdigest())
+                end = size if length is None else min(offset + length, size)
+                digest = hashlib.sha256()
+                for start in range(offset, end, CHUNK):
+                    digest.update(file.read_at(min(CHUNK, end - start), start))
+                hashes.append(digest.hexdigest())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(hashes, pa.string())], names=[*batch.schema.names, "hash"])
         if file:
@@ -114,14 +133,14 @@ def record_hashes(index: DataFrame, archive_dir: str) -> DataFrame:
 def hash_tree(index: DataFrame, archive_dir: str) -> DataFrame:
     """All tree nodes of one replica: ``level, node, first_offset, end_offset, hash``.
 
-    Level 0 are the records; a node's parent is the node number without its
+    Level 0 are the records and the ends of files; a node's parent is the node number without its
     last eight bits.  The tree is saved, so an audit need not hash again.
     """
     node = F.shiftleft(F.col("part").cast("long"), RECORD_BITS).bitwiseOR(F.col("number"))
     leaves = save(
-        record_hashes(index, archive_dir).select(
+        record_hashes(with_ends(index), archive_dir).select(
             F.lit(0).alias("level"), node.alias("node"), F.col("offset").alias("first_offset"),
-            (F.col("offset") + F.col("length")).alias("end_offset"), "hash"), "hash-leaves")
+            (F.col("offset") + F.coalesce("length", F.lit(0))).alias("end_offset"), "hash"), "hash-leaves")
     tree = level = leaves
     for height in range(1, LEVELS + 1):
         children = F.array_sort(F.collect_list(F.struct("node", "hash")))  # at most 256
@@ -156,8 +175,24 @@ def differing_records(tree: DataFrame, other: DataFrame) -> DataFrame:
     return different
 
 
+def added_files(archive_dir: str, replica_dir: str) -> list[str]:
+    """Files that the replica's folder has and the archive's folder lacks."""
+    def names(root: str) -> set[str]:
+        store, folder = fs.FileSystem.from_uri(root)
+        found = store.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True))
+        return {posixpath.relpath(one.path, folder) for one in found if one.type == fs.FileType.File}
+
+    return sorted(names(replica_dir) - names(archive_dir))
+
+
 def damaged_records(index: DataFrame, archive_dir: str, replica_dir: str) -> DataFrame:
-    """Index rows of the records that differ between an archive and its replica."""
+    """Index rows of the records that differ between an archive and its replica.
+
+    A row without a length stands for bytes that belong to no record: from its
+    offset to the end of the file, or the whole of a file that only the replica has.
+    """
     found = differing_records(hash_tree(index, archive_dir), hash_tree(index, replica_dir))
     node = F.shiftleft(F.col("part").cast("long"), RECORD_BITS).bitwiseOR(F.col("number"))
-    return index.join(found, node == F.col("node"), "left_semi")
+    damaged = with_ends(index).join(found, node == F.col("node"), "left_semi")
+    added = [(None, None, name, None, 0, None) for name in added_files(archive_dir, replica_dir)]
+    return damaged.unionByName(index.sparkSession.createDataFrame(added, INDEX)) if added else damaged

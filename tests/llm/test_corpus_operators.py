@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import shutil
 
 import numpy as np
 import pytest
@@ -295,3 +296,20 @@ def test_audit_finds_changed_and_cut_off_records(spark, tmp_path):
     store()
     damaged = warc_fixity.damaged_records(index, first, second).collect()
     assert {r.page_id for r in damaged} == {rows[5].page_id, rows[-1].page_id}
+
+
+def test_audit_finds_bytes_and_files_beyond_the_records(spark, tmp_path):
+    pages = spark.createDataFrame(
+        [(i, f"http://a.example/{i}", "<p>made up</p>") for i in range(20)], "page_id long, url string, html string")
+    first, second = str(tmp_path / "one"), str(tmp_path / "two")
+    index = warc_fixity.write_archive(pages.repartition(2), first)
+    shutil.copytree(first, second)
+    assert warc_fixity.damaged_records(index, first, second).count() == 0
+    name = index.first().file
+    size = os.path.getsize(f"{first}/{name}")
+    for path in (name, "archive/more.warc.gz"):
+        with open(f"{second}/{path}", "ab") as out:
+            out.write(b"surplus")  # made up: bytes that no record holds
+    damaged = warc_fixity.damaged_records(index, first, second).collect()
+    assert {(r.page_id, r.file, r.offset, r.length) for r in damaged} == {
+        (None, name, size, None), (None, "archive/more.warc.gz", 0, None)}
