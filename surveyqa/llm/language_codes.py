@@ -10,7 +10,6 @@ a second codeword is flagged as ambiguous.
 from __future__ import annotations
 
 import math
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +21,6 @@ from surveyqa.llm.workers import held_out, read_documents, save, ship_package, s
 
 BUCKETS = 1 << 14
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 PART = 1 << 20  # bytes of a long text that are counted at a time
 EVIDENCE = 40  # n-grams after which more text adds no confidence
 AMBIGUOUS = 0.7  # a best language with less probability than this is flagged
@@ -92,9 +90,13 @@ def _margins(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return counts @ weights / seen * np.minimum(seen, EVIDENCE)
 
 
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def predict(texts: list[str | None], model: LanguageModel) -> list[tuple[str, float, bool]]:
     """Language, probability and ambiguity of each text."""
-    known = [i for i, text in enumerate(texts) if text and LETTER.search(text)]
+    known = [i for i, text in enumerate(texts) if has_letter(text)]
     out = [(UNDETERMINED, 0.0, True)] * len(texts)
     if not known or not model.languages:
         return out
@@ -112,18 +114,19 @@ def predict(texts: list[str | None], model: LanguageModel) -> list[tuple[str, fl
 def fit_languages(docs: DataFrame, per_language: int = 1000) -> LanguageModel:
     """Learn from about ``per_language`` documents of each language.
 
-    Ids outside the held-out fifth teach, chosen by hash.  Rows without an id,
-    text or language are passed over.  N-grams are counted where the documents
-    lie; the Spark driver receives one row per language and n-gram bucket.
+    Ids outside the held-out fifth teach, chosen by hash.  Rows without an id or
+    language are passed over, as are texts without a letter; a language that has
+    no others is not learned.  N-grams are counted where the documents lie; the
+    Spark driver receives one row per language and n-gram bucket.
     """
     ship_package(docs.sparkSession)
     usable = docs.select(F.col("doc_id").cast("long"), "text", "lang").where(
-        F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull()
-        & ~held_out(F.col("doc_id")))
+        F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     rates = usable.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("rate"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     # One row per language: the documents stay where they are, however many share a language.
-    sample = save(usable.join(F.broadcast(rates), "lang").where(draw < F.col("rate")).select("lang", "text"), "language-sample")
+    drawn = usable.join(F.broadcast(rates), "lang").where((draw < F.col("rate")) & F.col("text").rlike(r"\p{L}"))
+    sample = save(drawn.select("lang", "text"), "language-sample")
 
     def count(batches):
         sums: dict[str, np.ndarray] = {}
@@ -132,7 +135,8 @@ def fit_languages(docs: DataFrame, per_language: int = 1000) -> LanguageModel:
                 sums[lang] = sums.get(lang, 0) + ngram_counts(text).astype(np.int64)
         for lang, counts in sums.items():
             used = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_pydict({"lang": [lang] * len(used), "bucket": used, "n": counts[used]})
+            yield pa.RecordBatch.from_pydict({
+                "lang": pa.array([lang] * len(used), pa.string()), "bucket": used, "n": counts[used]})
 
     rows = (
         sample.mapInArrow(count, "lang string, bucket long, n long")
@@ -151,14 +155,15 @@ def fit_languages(docs: DataFrame, per_language: int = 1000) -> LanguageModel:
 
     def judge(batches):
         for batch in slices(batches):
-            margins = _margins(np.stack([ngram_counts(t) for t in batch.column("text").to_pylist()]), weights)
-            rows = [languages.index(lang) for lang in batch.column("lang").to_pylist()]
-            right = (margins * codes[rows] > 0).astype(np.float64)
-            yield pa.RecordBatch.from_pydict({
-                "lang": batch.column("lang"), "right": pa.array(right.tolist(), pa.list_(pa.float64()))})
+            if batch.num_rows:
+                margins = _margins(np.stack([ngram_counts(t) for t in batch.column("text").to_pylist()]), weights)
+                rows = [languages.index(lang) for lang in batch.column("lang").to_pylist()]
+                right = (margins * codes[rows] > 0).astype(np.float64)
+                yield pa.RecordBatch.from_pydict({
+                    "lang": batch.column("lang"), "right": pa.array(right.tolist(), pa.list_(pa.float64()))})
 
     right = (
-        sample.mapInArrow(judge, "lang string, right array<double>")
+        sample.where(F.col("lang").isin(languages)).mapInArrow(judge, "lang string, right array<double>")
         .select("lang", F.posexplode("right").alias("bit", "right"))
         .groupBy("lang", "bit").agg(F.avg("right").alias("right")).collect()
     )

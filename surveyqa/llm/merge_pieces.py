@@ -17,7 +17,6 @@ import os
 import re
 from array import array
 from functools import lru_cache
-from itertools import chain
 
 import pyarrow as pa
 import sentencepiece
@@ -80,9 +79,7 @@ class MergeEncoder:
 
     def encode(self, texts: list[str | None]) -> list[array]:
         """Ids of whole texts; None counts as empty."""
-        split = [self._words(text or "") for text in texts]
-        ids = self.memory.lookup(set(chain.from_iterable(split)), self._merge_new)
-        return [array("i", b"".join(map(ids, words))) for words in split]
+        return [array("i", ids) for ids in self.memory.encode([self._words(text or "") for text in texts], self._merge_new)]
 
     def _merge_new(self, words: list[str]) -> list[bytes]:
         found = [self.merge(word.replace(" ", SPACE)) for word in words]

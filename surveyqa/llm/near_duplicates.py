@@ -189,7 +189,7 @@ def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, max_distance:
     rows = fingerprinted(numbered.select(F.col("doc_id").cast("long"), F.col(number).alias("row"), "text"), words)
 
     def first_row(row: str, doc_id: str):
-        return F.coalesce(F.min_by(row, doc_id), F.min(row))  # min_by passes over missing ids
+        return F.min(F.struct(F.col(doc_id).isNull(), doc_id, F.col(row).alias("row")))["row"]  # missing ids come last
 
     prints = save(
         rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), first_row("row", "doc_id").alias("first_row")),

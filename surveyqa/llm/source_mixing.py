@@ -87,8 +87,15 @@ def _cut(rows: DataFrame, budgets: DataFrame) -> DataFrame:
 
 
 def is_taken(cuts: Column, draw: Column, size: Column) -> Column:
-    """Whether a document is among those that get one copy more than the others."""
-    return F.exists(cuts, lambda cut: (draw < cut["below"]) & (size <= cut["most"]))
+    """Whether a document is among those that get one copy more than the others.
+
+    The first cut takes documents of any size, the later ones only those with
+    words that fit.  A source whose whole copies fill its target takes no more.
+    """
+    def within(cut: Column, turn: Column) -> Column:
+        return (draw < cut["below"]) & (size <= cut["most"]) & ((turn == 0) | (size > 0))
+
+    return F.exists(F.transform(cuts, within), lambda taken: taken)
 
 
 def mixing_plan(rows: DataFrame, weights: Sequence[int] = WEIGHTS, rounds: int = 3) -> DataFrame:
@@ -115,7 +122,8 @@ def mixing_plan(rows: DataFrame, weights: Sequence[int] = WEIGHTS, rounds: int =
         most = F.lit(float("inf")) if not turn else F.col("budget")
         # Without a cut, all that was offered fits and is taken; a source without words offers nothing.
         everything = F.when(F.col("source_size") > 0, F.lit(1 << DRAW_BITS)).otherwise(F.lit(0))
-        cut = F.struct(F.coalesce("cut", everything).alias("below"), most.alias("most"))
+        below = F.when(F.col("budget") > 0, F.coalesce("cut", everything)).otherwise(0)
+        cut = F.struct(below.alias("below"), most.alias("most"))
         plan = save(
             plan.join(cuts, _same("of"), "left").select(
                 "source", "source_size", "target", "copies",

@@ -13,7 +13,6 @@ import os
 import re
 import uuid
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +47,7 @@ class WordTokenizer:
         size = self.library.get_vocab_size()
         self.opens = np.array([pieces([self.library.id_to_token(i) or ""])[:1] == " " for i in range(size)])
         self.width = 2 if size <= 1 << 16 else 4  # bytes of an id
-        self.memory = Memory(800_000)
+        self.memory = Memory()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of whole texts, ``width`` bytes each; None counts as empty."""
@@ -57,25 +56,26 @@ class WordTokenizer:
             text = text or ""
             plain = not _WIDE_SPACE.search(text) and text[:1] != " " and text[-1:] != " "
             words = text.split(" ") if plain else _BREAK.split(text)
-            words[0] = (words[0],)  # without a space before it, unlike the same word elsewhere
+            # No space precedes the first word, unlike the same word elsewhere.
+            # No other word begins with a space, so one in front marks it.
+            words[0] = " " + words[0]
             split.append(words)
-        ids = self.memory.lookup(set(chain.from_iterable(split)), self._encode_new)
-        return [b"".join(map(ids, words)) for words in split]
+        return self.memory.encode(split, self._encode_new)
 
-    def _encode_new(self, words: list[str | tuple[str]]) -> list[bytes]:
+    def _encode_new(self, words: list[str]) -> list[bytes]:
         """Encode plain words in one text, cut where a token opens with a space; the others one by one."""
-        plain = [word for word in words if isinstance(word, str) and " " not in word]
+        plain = [word for word in words if " " not in word]
         runs = [" " + " ".join(plain[i : i + RUN]) for i in range(0, len(plain), RUN)]
         ids = [i for one in self.library.encode_batch_fast(runs, add_special_tokens=False) for i in one.ids]
         ids = np.array(ids, f"<u{self.width}")
         starts = np.flatnonzero(self.opens[ids]).tolist()
-        found: dict[str | tuple[str], bytes] = {}
+        found: dict[str, bytes] = {}
         if len(starts) == len(plain):
             joined, w = ids.tobytes(), self.width
             found = {word: joined[w * a : w * b] for word, a, b in zip(plain, starts, [*starts[1:], len(ids)])}
         rest = [word for word in words if word not in found]
         single = self.library.encode_batch_fast(
-            [word[0] if isinstance(word, tuple) else " " + word for word in rest], add_special_tokens=False)
+            [word[1:] if word[:1] == " " else " " + word for word in rest], add_special_tokens=False)
         found.update((word, self.pack(one.ids)) for word, one in zip(rest, single))
         return [found[word] for word in words]
 

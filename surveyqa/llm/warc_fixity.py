@@ -19,7 +19,7 @@ import uuid
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveyqa.llm.workers import save, ship_package, slices
@@ -130,16 +130,23 @@ def record_hashes(index: DataFrame, archive_dir: str) -> DataFrame:
     return index.mapInArrow(run, INDEX + ", hash string")
 
 
+def _leaf() -> Column:
+    """A record's node number: its file's number, then its own."""
+    fits = F.col("number") < 1 << RECORD_BITS
+    number = F.when(fits, F.col("number")).otherwise(F.raise_error(F.lit(
+        f"a WARC file has {1 << RECORD_BITS} records or more: write smaller partitions")).cast("long"))
+    return F.shiftleft(F.col("part").cast("long"), RECORD_BITS).bitwiseOR(number)
+
+
 def hash_tree(index: DataFrame, archive_dir: str) -> DataFrame:
     """All tree nodes of one replica: ``level, node, first_offset, end_offset, hash``.
 
     Level 0 are the records and the ends of files; a node's parent is the node number without its
     last eight bits.  The tree is saved, so an audit need not hash again.
     """
-    node = F.shiftleft(F.col("part").cast("long"), RECORD_BITS).bitwiseOR(F.col("number"))
     leaves = save(
         record_hashes(with_ends(index), archive_dir).select(
-            F.lit(0).alias("level"), node.alias("node"), F.col("offset").alias("first_offset"),
+            F.lit(0).alias("level"), _leaf().alias("node"), F.col("offset").alias("first_offset"),
             (F.col("offset") + F.coalesce("length", F.lit(0))).alias("end_offset"), "hash"), "hash-leaves")
     tree = level = leaves
     for height in range(1, LEVELS + 1):
@@ -155,8 +162,8 @@ def hash_tree(index: DataFrame, archive_dir: str) -> DataFrame:
 def differing_records(tree: DataFrame, other: DataFrame) -> DataFrame:
     """``node`` of every record on which two replicas disagree, found from the root down.
 
-    With equal roots no further level is read.  A node that one tree lacks
-    counts as different.
+    The nodes that differ are saved level by level; with equal roots no further
+    level is read.  A node that one tree lacks counts as different.
     """
     def compare(level: int, parents: DataFrame | None) -> DataFrame:
         left, right = (t.where(F.col("level") == level).select("node", "hash") for t in (tree, other))
@@ -165,12 +172,12 @@ def differing_records(tree: DataFrame, other: DataFrame) -> DataFrame:
             left, right = (
                 t.join(below, F.shiftright("node", FANOUT_BITS) == F.col("parent"), "left_semi") for t in (left, right))
         both = left.join(right.withColumnRenamed("hash", "other_hash"), "node", "full")
-        return both.where(~F.col("hash").eqNullSafe(F.col("other_hash"))).select("node")
+        return save(both.where(~F.col("hash").eqNullSafe(F.col("other_hash"))).select("node"), "hash-differences")
 
-    different = save(compare(LEVELS, None), "hash-differences")
-    if different.isEmpty():
-        return different
+    different = compare(LEVELS, None)
     for level in range(LEVELS - 1, -1, -1):
+        if different.isEmpty():
+            break
         different = compare(level, different)
     return different
 
@@ -192,7 +199,6 @@ def damaged_records(index: DataFrame, archive_dir: str, replica_dir: str) -> Dat
     offset to the end of the file, or the whole of a file that only the replica has.
     """
     found = differing_records(hash_tree(index, archive_dir), hash_tree(index, replica_dir))
-    node = F.shiftleft(F.col("part").cast("long"), RECORD_BITS).bitwiseOR(F.col("number"))
-    damaged = with_ends(index).join(found, node == F.col("node"), "left_semi")
+    damaged = with_ends(index).join(found, _leaf() == F.col("node"), "left_semi")
     added = [(None, None, name, None, 0, None) for name in added_files(archive_dir, replica_dir)]
     return damaged.unionByName(index.sparkSession.createDataFrame(added, INDEX)) if added else damaged

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surveyqa.llm.workers import read_documents, save
+from surveyqa.llm.workers import free_name, read_documents, save
 
 SLOT_BLOCKS = 4096  # a shard's rows are numbered in so many independent blocks
 
@@ -86,14 +86,15 @@ def with_slots(rows: DataFrame, key: str, shard: str = "shard", name: str = "slo
     saved table: it is read twice.
     """
     everything = F.xxhash64(*[F.col(c) for c in rows.columns])
-    blocked = rows.withColumn("block", F.pmod(everything, F.lit(SLOT_BLOCKS)))
-    counts = blocked.groupBy(shard, "block").agg(F.count("*").alias("n"))
-    before = Window.partitionBy(shard).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(shard, "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    inside = Window.partitionBy(shard, "block").orderBy(*[F.col(c) for c in dict.fromkeys((key, *rows.columns))])
-    numbered = blocked.withColumn("place", F.row_number().over(inside) - 1)
-    return numbered.join(starts, [shard, "block"]).select(
-        *rows.columns, (F.col("start") + F.col("place")).cast("long").alias(name))
+    block, place, start = (free_name(rows, c) for c in ("block", "place", "start"))
+    blocked = rows.withColumn(block, F.pmod(everything, F.lit(SLOT_BLOCKS)))
+    counts = blocked.groupBy(shard, block).agg(F.count("*").alias("n"))
+    before = Window.partitionBy(shard).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(shard, block, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(start))
+    inside = Window.partitionBy(shard, block).orderBy(*[F.col(c) for c in dict.fromkeys((key, *rows.columns))])
+    numbered = blocked.withColumn(place, F.row_number().over(inside) - 1)
+    return numbered.join(starts, [shard, block]).select(
+        *rows.columns, (F.col(start) + F.col(place)).cast("long").alias(name))
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:

@@ -99,28 +99,43 @@ def keep_rows(docs: DataFrame, text: str, verdicts) -> DataFrame:
 
 
 class Memory:
-    """Computed values of recently used keys, at most ``2 * limit`` of them.
+    """Encoded words of recent texts, within about ``2 * size`` bytes.
 
-    When ``limit`` keys are new since the last change, the older half is
-    forgotten; keys in steady use are carried over.
+    When the words learned since the last change fill ``size`` bytes, the older
+    half is forgotten; words in steady use are carried over.  Words of more than
+    ``LONGEST`` characters, such as whole texts without spaces, are not kept.
     """
 
-    def __init__(self, limit: int = 400_000):
-        self.limit = limit
-        self.recent: dict = {}
-        self.older: dict = {}
-
-    def lookup(self, keys: set, compute: Callable[[list], Iterable]) -> Callable:
-        """A function from each of ``keys`` to its value; ``compute`` maps a list of new keys to theirs."""
-        missing = [key for key in keys if key not in self.recent]
-        if len(self.recent) + len(missing) > self.limit:
-            self.recent, self.older, missing = {}, self.recent, list(keys)
-        new = []
-        for key in missing:
-            value = self.older.get(key)
-            if value is None:
-                new.append(key)
+    LONGEST = 64
+    ENTRY = 200  # bytes that a word takes besides its characters and ids, about
+
+    def __init__(self, size: int = 100 << 20):
+        self.size, self.used = size, 0
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def encode(self, texts: list[list[str]], compute: Callable[[list[str]], Iterable[bytes]]) -> list[bytes]:
+        """The joined ids of each text's words; ``compute`` maps a list of new words to theirs."""
+        recent = self.recent
+        out: list[bytes | None] = []
+        for words in texts:
+            try:
+                out.append(b"".join(map(recent.get, words)))
+            except TypeError:  # a word is not known
+                out.append(None)
+        late = [i for i, ids in enumerate(out) if ids is None]
+        missing = {word for i in late for word in texts[i] if word not in recent}
+        known = {word: self.older[word] for word in missing if word in self.older}
+        new = [word for word in missing if word not in known]
+        known.update(zip(new, compute(new)))
+        recent.update(known)
+        for i in late:
+            out[i] = b"".join(map(recent.__getitem__, texts[i]))
+        for word, ids in known.items():
+            if len(word) > self.LONGEST:
+                del recent[word]
             else:
-                self.recent[key] = value
-        self.recent.update(zip(new, compute(new)))
-        return self.recent.__getitem__
+                self.used += self.ENTRY + len(word) + len(ids)
+        if self.used > self.size:
+            self.recent, self.older, self.used = {}, recent, 0
+        return out

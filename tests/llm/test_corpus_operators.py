@@ -313,3 +313,76 @@ def test_audit_finds_bytes_and_files_beyond_the_records(spark, tmp_path):
     damaged = warc_fixity.damaged_records(index, first, second).collect()
     assert {(r.page_id, r.file, r.offset, r.length) for r in damaged} == {
         (None, name, size, None), (None, "archive/more.warc.gz", 0, None)}
+
+
+def test_languages_survive_texts_without_letters(spark):
+    rows = [(i, "das haus mit dem welches ding", "de", None, None, None) for i in range(40)]
+    rows += [(i, text, lang, None, None, None) for i, (text, lang) in enumerate(
+        [("", "en"), ("12 34", "digits"), ("½ ² ①", "de"), (None, "fr"), ("x", "en")] * 4, 100)]
+    docs = spark.createDataFrame(rows, DOCS)
+    for partitions in (1, 60):  # with 60, some tasks hold a single text
+        model = language_codes.fit_languages(docs.repartition(partitions))
+        found = {r.doc_id: r.lang_pred for r in language_codes.labelled_documents(docs, model).collect()}
+        assert "digits" not in model.languages and "fr" not in model.languages
+        assert {found[i] for i in range(100, 120) if i % 5 != 4} == {"und"} and found[0] == "de"
+
+
+@pytest.mark.parametrize("encoder", ["pieces", "bytes"])
+def test_remembered_words_stay_within_their_bytes(encoder):
+    random = np.random.default_rng(7)
+    texts = ["".join(map(chr, random.integers(0x4E00, 0x9000, 2000))) for _ in range(60)]  # no spaces
+    texts += ["", " ", " a", "a  b", "the same words", *(prose("one two three é", 9, i) + f" w{i}" for i in range(300))]
+    if encoder == "pieces":
+        with open(merge_pieces.default_model(), "rb") as file:
+            mine = merge_pieces.MergeEncoder(file.read())
+        expected = mine.library.encode(texts)
+    else:
+        with open(token_records.default_tokenizer(), encoding="utf-8") as file:
+            mine = token_records.WordTokenizer(file.read())
+        expected = [one.ids for one in mine.library.encode_batch(texts, add_special_tokens=False)]
+    mine.memory.size = 20_000
+    for start in range(0, len(texts), 20):
+        ids = mine.encode(texts[start : start + 20])
+        ids = [np.frombuffer(one, "<i4" if encoder == "pieces" else f"<u{mine.width}").tolist() for one in ids]
+        assert ids == expected[start : start + 20]
+        for words in (mine.memory.recent, mine.memory.older):
+            assert sum(len(word) + len(found) for word, found in words.items()) < 40_000
+
+
+def test_documents_without_words_follow_the_draw_once(spark):
+    rows = [(i, "w " * 5, None, "abc"[min(i % 20, 2)], None, None) for i in range(2000)]
+    rows += [(5000 + i, None, None, "abc"[i % 3], None, None) for i in range(900)]
+    docs = spark.createDataFrame(rows, DOCS)
+    plan = {r.source: r for r in source_mixing.mixing_plan(source_mixing.sized_documents(docs)).collect()}
+    blank = source_mixing.mix_documents(docs).where("text is null").groupBy("source").count().collect()
+    for row in blank:
+        share = plan[row.source].target / plan[row.source].source_size
+        assert abs(row["count"] / 300 - share) < 0.12, row
+    assert plan["a"].target == 3 * plan["a"].source_size and {r.source: r["count"] for r in blank}["a"] == 900
+
+
+def test_slots_leave_columns_of_any_name_alone(spark):
+    rows = spark.createDataFrame(
+        [(i % 3 or None, i % 5, i % 2, i) for i in range(60)] + [(1, 1, 1, 1)] * 3, "doc_id long, shard int, block int, start int")
+    out = weighted_shards.with_slots(rows, "doc_id")
+    assert sorted(map(str, out.drop("slot").collect())) == sorted(map(str, rows.collect()))
+    for shard in range(5):
+        slots = sorted(r.slot for r in out.where(F.col("shard") == shard).collect())
+        assert slots == list(range(len(slots)))
+    assert weighted_shards.with_slots(rows.limit(0), "doc_id").count() == 0
+
+
+def test_audit_of_an_empty_archive_and_of_too_many_records(spark, tmp_path):
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    index = warc_fixity.write_archive(none, str(tmp_path / "none"))
+    assert warc_fixity.damaged_records(index, str(tmp_path / "none"), str(tmp_path / "none")).count() == 0
+    crowded = spark.createDataFrame([(1, 0, "archive/x", 1 << 24, 0, 1)], warc_fixity.INDEX)
+    with pytest.raises(Exception, match="write smaller partitions"):
+        warc_fixity.hash_tree(crowded, str(tmp_path / "none"))
+
+
+def test_of_rows_that_repeat_an_id_the_first_stays(spark):
+    rows = [(1, "one two three four", None, s, None, None) for s in "abcdef"]
+    docs = spark.createDataFrame(rows, DOCS).repartition(4, "source")
+    kept = {near_duplicates.keep_one_of_each(docs).first().source for _ in range(3)}
+    assert len(kept) == 1
