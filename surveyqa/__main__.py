@@ -28,6 +28,15 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--households-per-village", type=int, default=20)
     s.add_argument("--villages-per-day", type=int, default=4)
 
+    s = sub.add_parser("plan-from-workbooks", help="plan from folders of .xlsx village frames and household lists")
+    s.add_argument("frames"), s.add_argument("households"), s.add_argument("out")
+    s.add_argument("--start-date", type=dt.date.fromisoformat, required=True)
+    s.add_argument("--survey-days", type=int, default=20)
+
+    s = sub.add_parser("compare-workbooks", help="score re-interviews, both surveys as folders of .xlsx workbooks")
+    s.add_argument("submissions"), s.add_argument("revisits"), s.add_argument("out")
+    s.add_argument("--threshold", type=float, default=96.0)
+
     s = sub.add_parser("compare-revisits", help="score re-interviews against the main survey")
     s.add_argument("submissions"), s.add_argument("revisits"), s.add_argument("out")
     s.add_argument("--lga"), s.add_argument("--threshold", type=float, default=96.0)
@@ -65,6 +74,19 @@ def main(argv: list[str] | None = None) -> None:
 
         plan_deployment(spark, a.frame, a.out, a.start_date, a.sup_per_lga, a.enum_per_sup, a.survey_days,
                         a.households_per_village, a.villages_per_day)
+    elif a.job == "plan-from-workbooks":
+        from surveyqa.operators.deployment import TeamPlan
+        from surveyqa.plans.deployment import plan_from_workbooks
+        from surveyqa.sources.workbooks import read_workbook_folder
+
+        plan_from_workbooks(read_workbook_folder(spark, a.frames), read_workbook_folder(spark, a.households), a.out,
+                            TeamPlan(start_date=a.start_date, survey_days=a.survey_days))
+    elif a.job == "compare-workbooks":
+        from surveyqa.plans.compare import compare_workbooks
+        from surveyqa.sources.workbooks import read_workbook_folder
+
+        compare_workbooks(read_workbook_folder(spark, a.submissions), read_workbook_folder(spark, a.revisits), a.out,
+                          a.threshold)
     elif a.job == "compare-revisits":
         from surveyqa.plans.compare import compare_revisits
 

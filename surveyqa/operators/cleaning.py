@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from surveyqa.functions.predicates import Condition, Group, combine, eligible_interview, equals_param
 from surveyqa.functions.text import joined_label, normalized_name, strip_space
 from surveyqa.operators.compare import DEFAULT_VARIABLES, answer_key, column_types
-from surveyqa.operators.ordering import global_positions
+from surveyqa.operators.ordering import around_first_rows, global_positions
 from surveyqa.operators.skew import heavy_from_counts, salted_join
 
 KEY = "household_id"
+SKETCH_BITS = 14
 
 
 def filter_lga(df: DataFrame, lga: str | Column | None = None, column: str = "lga") -> DataFrame:
@@ -91,11 +92,12 @@ def preview_rows(
     """The first ``n`` rows of an LGA in household order, with ``position``.
 
     ``orderBy().limit(n)`` would merge every input partition's top ``n`` in a
-    single task — on a large table that is the whole LGA.  Instead the rows
-    are range-sorted across tasks, numbered with per-partition offsets and
-    cut at ``n``; no task holds more than its own range.
+    single task — on a large table that is the whole LGA.  Instead the range
+    that holds row ``n`` is found by counting, and only the rows up to its end
+    are sorted, across tasks, and numbered with per-partition offsets.
     """
-    numbered = global_positions(filter_lga(df, lga), household_order(key, order))
+    first = around_first_rows(filter_lga(df, lga), n, key, order)
+    numbered = global_positions(first, household_order(key, order))
     return numbered.where(F.col("position") <= n)
 
 
@@ -175,16 +177,29 @@ def daily_progress(df: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def approx_households(df: DataFrame, groups: Sequence[str], key: str = KEY) -> DataFrame:
-    """Per group: exact row count and a HyperLogLog estimate of distinct ids.
+    """Per group: exact row count and a HyperLogLog estimate of distinct ids."""
+    return estimated_households(household_sketches(df, groups, key), groups)
 
-    The sketch keeps a fixed few kilobytes per group whatever the data size;
-    its 2^14 registers keep estimates well inside 5%, also for groups of a few ids.
+
+def household_sketches(df: DataFrame, groups: Sequence[str | Column], key: str = KEY) -> DataFrame:
+    """Per group: the number of forms and a sketch of their household ids.
+
+    Stored sketches can be merged later, for example those of some days.  A
+    sketch keeps a few kilobytes per group whatever the data size; its 2^14
+    registers keep estimates well inside 5%, also for groups of a few ids.
+    Sketches pass over empty text, so every id gets a character in front.
     """
+    marked = F.concat(F.lit("="), F.col(key).cast("string"))
     return df.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("submissions"),
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(key), F.lit(14))), F.lit(0))
-        .cast("double").alias("households_estimate"),
-    )
+        F.count(F.lit(1)).alias("submissions"), F.hll_sketch_agg(marked, F.lit(SKETCH_BITS)).alias("sketch"))
+
+
+def estimated_households(sketches: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Merge stored sketches by ``groups``: forms and estimated distinct households."""
+    merged = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return sketches.groupBy(*groups).agg(
+        F.sum("submissions").alias("submissions"),
+        F.coalesce(merged, F.lit(0)).cast("double").alias("households_estimate"))
 
 
 def clean_submissions(df: DataFrame, key: str = KEY) -> DataFrame:
@@ -289,3 +304,31 @@ def enumerator_daily_load(df: DataFrame, key: str = KEY) -> DataFrame:
         F.count_distinct(normalized_name("village")).alias("villages"),
         F.count_distinct(F.col(key)).alias("households"),
     )
+
+
+def household_register(points: DataFrame, submissions: DataFrame, workbook_rows: DataFrame, revisits: DataFrame,
+                       key: str = KEY) -> DataFrame:
+    """One row per known household, with the places where it is on record.
+
+    Households are told apart by their id without outer white space and case;
+    rows without an id are left out.  ``spellings`` and ``lgas`` are sorted.  A
+    form sent twice counts as one interview.
+    """
+    def records(df: DataFrame, source: str, lga: Column, form: Column) -> DataFrame:
+        return df.select(
+            normalized_name(key).alias("household"), F.col(key).alias("spelling"), lga.alias("lga"),
+            F.lit(source).alias("source"), form.alias("form"))
+
+    nothing = F.lit(None).cast("string")
+    known = (
+        records(points, "points", F.col("lga"), nothing)
+        .unionByName(records(submissions, "interviews", F.col("lga"), F.col("submission_uuid")))
+        .unionByName(records(workbook_rows, "workbooks", F.col("lga"), nothing))
+        .unionByName(records(revisits, "revisits", nothing, nothing))
+        .where("household <> ''")
+    )
+    rows = lambda source: F.count_if(F.col("source") == source)
+    return known.groupBy("household").agg(
+        F.array_sort(F.collect_set("spelling")).alias("spellings"), rows("points").alias("points"),
+        F.count_distinct("form").alias("interviews"), rows("workbooks").alias("workbook_forms"),
+        rows("revisits").alias("revisits"), F.array_sort(F.collect_set(normalized_name("lga"))).alias("lgas"))

@@ -146,14 +146,17 @@ def deployment_summary_by_lga(frame: DataFrame, plan: TeamPlan = DEFAULT_PLAN) -
     )
 
 
-def schedule_rows(frame: DataFrame, plan: TeamPlan = DEFAULT_PLAN, block: int = DEFAULT_BLOCK) -> DataFrame:
+def schedule_rows(
+    frame: DataFrame, plan: TeamPlan = DEFAULT_PLAN, block: int = DEFAULT_BLOCK, numbered_by: DataFrame | None = None
+) -> DataFrame:
     """Every frame row with its place in the schedule, or why it has none.
 
     Adds ``position`` (in its ward), ``batch``, ``slot``, ``k``, ``day``,
     ``survey_date``, ``supervisor``, ``enumerator`` and ``reason``: null when
     scheduled, else ``no_area`` (missing LGA or ward), ``remainder`` (not in
     a full batch) or ``past_last_day``.  Supervisor numbers count every
-    non-null LGA of ``frame``, so filter LGAs after this step, not before.
+    non-null LGA of ``frame``, so filter LGAs after this step, not before, or
+    pass the whole frame as ``numbered_by`` to schedule some of its rows.
     """
     b, s = plan.batch_size, plan.sup_per_lga
     has_area = F.col("lga").isNotNull() & F.col("ward").isNotNull()
@@ -167,7 +170,7 @@ def schedule_rows(frame: DataFrame, plan: TeamPlan = DEFAULT_PLAN, block: int =
     wards = wards.withColumn("_full", F.expr(f"_ward_rows div {b}"))
     earlier = Window.partitionBy("lga").orderBy("ward").rowsBetween(Window.unboundedPreceding, -1)
     wards = wards.withColumn("_ward_off", F.coalesce(F.sum("_full").over(earlier), F.lit(0)))
-    lgas = lga_list(frame).select(F.col("lga").alias("_l"), (F.col("position") - 1).alias("_r"))
+    lgas = lga_list(frame if numbered_by is None else numbered_by).select(F.col("lga").alias("_l"), (F.col("position") - 1).alias("_r"))
     small = (
         blocks.join(wards, ["lga", "ward"])
         .join(lgas, F.col("lga") == F.col("_l"))
@@ -363,6 +366,25 @@ def unreached_villages(frame: DataFrame, submissions: DataFrame) -> DataFrame:
     return planned.join(visited, cond, "left_anti")
 
 
+def replanned_rows(frame: DataFrame, submissions: DataFrame, plan: TeamPlan) -> DataFrame:
+    """Schedule anew the frame rows that no form received before ``plan.start_date`` reached.
+
+    A form reaches a row when LGA, ward and village agree after stripping outer
+    white space and ignoring case; a missing name agrees with none.  The rows
+    left are batched and dealt out by themselves, but each LGA keeps its
+    supervisors.  Rows without a day have no date, supervisor or enumerator.
+    """
+    names = ("lga", "ward", "village")
+    before = F.lit(plan.start_date).cast("timestamp_ntz")
+    reached = submissions.where(F.col("submitted_at") < before).select(
+        *[normalized_name(n).alias(f"_{n}") for n in names]).distinct()
+    left = frame.join(reached, [normalized_name(n) == F.col(f"_{n}") for n in names], "left_anti")
+    rows = schedule_rows(left, plan, numbered_by=frame)
+    planned = F.col("reason").isNull()
+    return rows.select(*frame.columns, *[
+        F.when(planned, F.col(c)).alias(c) for c in ("survey_date", "supervisor", "enumerator")])
+
+
 def schedule_adherence(frame: DataFrame, submissions: DataFrame, plan: TeamPlan = DEFAULT_PLAN) -> DataFrame:
     """Scheduled villages with the day interviewing began there, against the planned day.
 

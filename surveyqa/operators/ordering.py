@@ -62,6 +62,33 @@ def positions_in_groups(
     )
 
 
+def around_first_rows(df: DataFrame, n: int, key: str, order: str = "row_id", drawn: int = 1000) -> DataFrame:
+    """Rows of ``df`` that include the first ``n`` by ``key`` (nulls last), then ``order``, and few more.
+
+    About ``drawn`` rows, chosen by hash, split the table into ranges.  The rows
+    up to each of some of them are counted exactly, and the search goes on below
+    the first one that has ``n`` rows before it.  Every turn reads two columns
+    and leaves a small fraction of the rows; nothing is sorted or shuffled.
+    """
+    place = F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("key"), F.col(order).alias("order"))
+    rows, total = df, df.count()
+    while total > 4 * n:
+        rate = F.lit(int(2.0**40 * min(1.0, drawn / total)))
+        chosen = F.shiftrightunsigned(F.xxhash64(order), 24) < rate
+        splits = rows.where(chosen).select(place.alias("place")).distinct().orderBy("place").collect()
+        ends = [splits[(1 << i) - 1].place for i in range(len(splits).bit_length())]
+        types = dict(df.dtypes)
+        bounds = [F.struct(F.lit(e.missing), F.lit(e.key).cast(types[key]), F.lit(e.order).cast(types[order])) for e in ends]
+        counts = rows.agg(*[F.count_if(place <= bound) for bound in bounds]).first() if bounds else []
+        enough = next((i for i, count in enumerate(counts) if count >= n), None)
+        if enough is None or counts[enough] == total:
+            break
+        rows, total = rows.where(place <= bounds[enough]), counts[enough]
+        if not ends[enough].missing:
+            rows = rows.where(F.col(key) <= F.lit(ends[enough].key))  # lets the scan skip files and row groups
+    return rows
+
+
 def global_positions(df: DataFrame, order: Sequence[Column], position: str = "position") -> DataFrame:
     """Add a 1-based position over a total order of the whole table.
 

@@ -206,3 +206,58 @@ def frequency_tables(
         "variable", F.lit("Total").alias("answer"), F.lit(True).alias("is_total"),
         F.col("n").alias("frequency"), F.lit("100.00%").alias("percentage"))
     return rows.unionByName(unanswered)
+
+
+def pair_statistics(df: DataFrame, row: str, column: str, value: str) -> DataFrame:
+    """``count, sum, min, max`` of ``value`` for every pair of a row and a column value that occurs.
+
+    Rows without a row or column value are left out.
+    """
+    return df.where(F.col(row).isNotNull() & F.col(column).isNotNull()).groupBy(row, column).agg(
+        F.count(value).alias("count"), F.sum(value).alias("sum"), F.min(value).alias("min"), F.max(value).alias("max"),
+        F.count("*").alias("rows"))
+
+
+def commonest(pairs: DataFrame, column: str, most: int) -> list:
+    """The column values of most rows, at most ``most`` of them, in order."""
+    top = pairs.groupBy(column).agg(F.sum("rows").alias("rows")).orderBy(F.desc("rows"), column).limit(most)
+    return sorted(r[0] for r in top.collect())
+
+
+def pivot_cells(pairs: DataFrame, row: str, column: str, columns: Sequence) -> DataFrame:
+    """A cell with ``count, sum, mean, min, max`` for every row value and each of ``columns``.
+
+    ``pairs`` comes from :func:`pair_statistics`.  Pairs that do not occur count
+    0 and have no other figures.  Column values that ``columns`` lacks are
+    gathered in one column, whose value is null, so that counts add up.
+    """
+    kept = F.array(*map(F.lit, columns)).cast(f"array<{dict(pairs.dtypes)[column]}>")
+    cells = pairs.withColumn(column, F.when(F.array_contains(kept, F.col(column)), F.col(column))).groupBy(row, column).agg(
+        F.sum("count").alias("count"), F.sum("sum").alias("sum"),
+        F.min("min").alias("min"), F.max("max").alias("max"))
+    empty = cells.groupBy(row).agg(F.collect_list(column).alias("_there")).select(
+        row, F.explode(F.array_except(kept, "_there")).alias(column), F.lit(0).cast("long").alias("count"))
+    return cells.unionByName(empty, allowMissingColumns=True).select(
+        row, column, "count", "sum", F.try_divide(F.col("sum").cast("double"), F.col("count")).alias("mean"), "min", "max")
+
+
+def column_names(values: Sequence, taken: Sequence[str]) -> list[str]:
+    """A name for each column value that differs from all others by more than case."""
+    used, names = {name.lower() for name in taken}, []
+    for value in values:
+        name = str(value) if str(value).strip() else f"({value})"
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
+def wide_pivot(cells: DataFrame, row: str, column: str, columns: Sequence, names: Sequence[str], agg: str) -> DataFrame:
+    """One row per row value and one column per value of ``columns``, named ``names``, with one figure of the cells."""
+    if agg not in PIVOT_FIGURES:
+        raise ValueError(f"agg must be one of {', '.join(PIVOT_FIGURES)}, not {agg!r}")
+    return cells.groupBy(row).pivot(column, list(columns)).agg(F.first(agg)).toDF(row, *names)
+
+
+PIVOT_FIGURES = ("count", "sum", "mean", "min", "max")

@@ -6,6 +6,8 @@ The ``.sql`` files beside this module state the same results in plain SQL.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -246,5 +248,43 @@ def consolidate_submissions_report(spark: SparkSession, tables_dir: str) -> Data
         new_run_dir(spark, "consolidate_submissions"))
 
 
+def household_register(
+    spark: SparkSession, points_path: str, submissions_path: str, uploads_path: str, revisits_path: str, out_dir: str
+) -> DataFrame:
+    """Bring four sources together into one register of known households.
+
+    Writes ``out_dir/workbooks`` (decoded rows, upload status and quarantine) and
+    ``out_dir/register``.  Returns the register read back.
+    """
+    workbooks = merge_reuploaded_workbooks(spark, uploads_path, f"{out_dir}/workbooks")
+    K.household_register(
+        read_path(spark, points_path, "household_points"), read_path(spark, submissions_path, "submissions"),
+        workbooks, read_path(spark, revisits_path, "revisits"),
+    ).write.mode("errorifexists").parquet(f"{out_dir}/register")
+    return spark.read.parquet(f"{out_dir}/register")
+
+
+def household_register_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The register of a folder's households, in a fresh run folder."""
+    names = ("household_points", "submissions", "workbook_uploads", "revisits")
+    return household_register(
+        spark, *[table_path(tables_dir, name) for name in names], new_run_dir(spark, "household_register"))
+
+
+def household_sketches(spark: SparkSession, submissions_path: str, out_dir: str) -> DataFrame:
+    """Store a sketch of the households of every interview day and LGA, one folder per day.
+
+    Forms without an interview time get a folder of their own.
+    """
+    days = read_path(spark, submissions_path, "submissions").withColumn("day", F.to_date("interviewed_at"))
+    K.household_sketches(days, ["day", "lga"]).write.mode("errorifexists").partitionBy("day").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def households_in_period(sketches: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Forms and estimated households per LGA from one day to another, from stored sketches alone."""
+    return K.estimated_households(sketches.where(F.col("day").between(F.lit(first), F.lit(last))), ["lga"])
+
+
 def reference_sql(name: str) -> str:
     return read_sql(__file__, name)

@@ -8,6 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+class Busiest:
+    """The type of ``BUSIEST``, which asks for the busiest LGA instead of naming one."""
+
+
+BUSIEST = Busiest()
+
+
 def busiest(df: DataFrame, column: str = "lga") -> Column:
     """The most frequent non-null value of ``column`` (ties: lowest by code point).
 

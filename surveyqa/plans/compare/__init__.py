@@ -15,6 +15,7 @@ from surveyqa.operators import compare as C
 from surveyqa.operators.tabulate import submissions_with_total
 from surveyqa.plans.common import read_sql
 from surveyqa.session import new_run_dir
+from surveyqa.sources import sheets
 from surveyqa.sources.csv_sink import export_csv, read_back_text
 from surveyqa.sources.tables import read_path, read_table, table_path
 
@@ -69,7 +70,10 @@ def agreement_strict_keys_report(spark: SparkSession, tables_dir: str) -> DataFr
 
 def agreement_by_lga_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per main-survey LGA (as written) and variable: matches, pairs, rate."""
-    main, rev = _tables(spark, tables_dir)
+    return _agreement_by_lga(*_tables(spark, tables_dir))
+
+
+def _agreement_by_lga(main: DataFrame, rev: DataFrame) -> DataFrame:
     out = C.agreement_by_group(main, rev, main_groups=["lga"])
     return out.select(
         "lga", "variable", "matches", "pairs",
@@ -132,8 +136,15 @@ def compare_revisits(
     agreement and whether it reaches ``threshold``).  Returns the
     per-variable table read back from storage.
     """
-    main = read_path(spark, submissions_path, "submissions")
-    rev = read_path(spark, revisits_path, "revisits")
+    return write_comparison(
+        read_path(spark, submissions_path, "submissions"), read_path(spark, revisits_path, "revisits"), out_dir, lga, threshold)
+
+
+def write_comparison(
+    main: DataFrame, rev: DataFrame, out_dir: str, lga: str | None = None, threshold: float = C.DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Write the tables of :func:`compare_revisits` for any main survey and revisits."""
+    spark = main.sparkSession
     detail = C.compare_detail(main, rev, lga=lga)
     detail.write.mode("errorifexists").partitionBy("variable").parquet(f"{out_dir}/detail")
     by_var = C.agreement_by_variable(main, rev, lga=lga)
@@ -153,6 +164,28 @@ def compare_revisits(
     return by_var.orderBy("var_pos").drop("var_pos")
 
 
+def compare_workbooks(
+    main_files: DataFrame, revisit_files: DataFrame, out_dir: str, threshold: float = C.DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Compare the main survey with the revisits, both uploaded as workbooks.
+
+    The arguments hold workbook files (``upload_id, file_name, content``).
+    Writes the decoded records (``out_dir/main`` and ``out_dir/revisits``), the
+    workbooks that cannot be used with their reasons (``out_dir/quarantine``) and
+    the tables of :func:`compare_revisits`.  Returns the agreement per LGA and variable.
+    """
+    spark = main_files.sparkSession
+    tables, refused = [], []
+    for name, files, layout in (("main", main_files, sheets.MAIN_FORMS), ("revisits", revisit_files, sheets.REVISIT_FORMS)):
+        sheets.decode_sheets(files, layout).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+        decoded = spark.read.parquet(f"{out_dir}/{name}")
+        refused.append(sheets.unusable(decoded))
+        tables.append(sheets.sheet_table(decoded, layout))
+    refused[0].unionByName(refused[1]).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    write_comparison(*tables, out_dir, threshold=threshold)
+    return _agreement_by_lga(*tables)
+
+
 def compare_revisits_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the comparison job on a folder of tables into a fresh run folder."""
     return compare_revisits(

@@ -9,15 +9,19 @@ in plain SQL with window functions.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surveyqa.operators import deployment as Dp
-from surveyqa.plans.common import busiest, read_sql
+from surveyqa.plans.common import BUSIEST, Busiest, busiest, read_sql
+from surveyqa.plans.geo import write_map_layer
 from surveyqa.session import new_run_dir
-from surveyqa.sources.tables import read_stored_columns, read_table, table_path
+from surveyqa.sources import sheets
+from surveyqa.sources.tables import read_path, read_stored_columns, read_table, table_path
 
-_BUSIEST = "busiest"
+NAMED_FILES = 20  # refused workbooks that an error names
 
 
 def _frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,11 +85,11 @@ def revisit_plan_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_schedule_report(
-    spark: SparkSession, tables_dir: str, lga: str | Column | None = _BUSIEST
+    spark: SparkSession, tables_dir: str, lga: str | Column | Busiest | None = BUSIEST
 ) -> DataFrame:
     """One LGA's team-day schedule (the busiest LGA of the frame by default)."""
     frame = _frame(spark, tables_dir)
-    chosen = busiest(frame, "lga") if lga == _BUSIEST else lga
+    chosen = busiest(frame, "lga") if lga is BUSIEST else lga
     return Dp.daily_schedule(frame, chosen).orderBy("survey_date", "lga", "supervisor")
 
 
@@ -137,7 +141,13 @@ def plan_deployment(
         survey_days=survey_days, households_per_village=households_per_village,
         villages_per_day=villages_per_day,
     )
-    frame = Dp.prepare_frame(read_stored_columns(spark, frame_path, "village_frame"))
+    return write_plan(read_stored_columns(spark, frame_path, "village_frame"), plan, out_dir)
+
+
+def write_plan(frame: DataFrame, plan: Dp.TeamPlan, out_dir: str) -> DataFrame:
+    """Check a frame, schedule it and write the tables of :func:`plan_deployment`."""
+    spark = frame.sparkSession
+    frame = Dp.prepare_frame(frame)
     Dp.village_assignments(frame, plan).write.mode("errorifexists").parquet(f"{out_dir}/assignments")
     assignments = spark.read.parquet(f"{out_dir}/assignments")
     days = Dp.team_days(assignments, plan)
@@ -152,6 +162,59 @@ def plan_deployment(
     )
 
 
+def plan_from_workbooks(
+    frames: DataFrame, households: DataFrame, out_dir: str, plan: Dp.TeamPlan = Dp.DEFAULT_PLAN
+) -> DataFrame:
+    """Plan a deployment from uploaded workbooks of village frames and household lists.
+
+    Both arguments hold workbook files (``upload_id, file_name, content``).  Any
+    workbook that is unreadable or lacks required columns stops the job with an
+    error that names the file and what it lacks, before anything is planned.
+    Writes the decoded tables (``out_dir/frame`` and ``out_dir/households``), the
+    plan as :func:`plan_deployment` does, and the household map below
+    ``out_dir/map``.  Returns the daily schedule.
+    """
+    tables = {}
+    for name, files, layout in (("frame", frames, sheets.VILLAGE_FRAMES), ("households", households, sheets.HOUSEHOLD_LISTS)):
+        sheets.decode_sheets(files, layout).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+        decoded = frames.sparkSession.read.parquet(f"{out_dir}/{name}")
+        refused = sheets.unusable(decoded).orderBy("file_name").limit(NAMED_FILES + 1).collect()
+        if refused:
+            named = [f"{r.file_name}: {r.reason}" for r in refused[:NAMED_FILES]] + ["more files"] * (len(refused) > NAMED_FILES)
+            raise Dp.FrameError("workbooks that cannot be used: " + "; ".join(named))
+        tables[name] = sheets.sheet_table(decoded, layout)
+    write_map_layer(tables["households"], f"{out_dir}/map")
+    return write_plan(tables["frame"], plan, out_dir)
+
+
+def replan_unreached(
+    spark: SparkSession, frame_path: str, submissions_path: str, out_dir: str, start_date: dt.date, survey_days: int
+) -> DataFrame:
+    """Plan the days from ``start_date`` on for the villages that no interview reached before.
+
+    Writes ``out_dir/rows`` (every frame row not reached, with its new day and
+    team if it has one) and ``out_dir/daily_schedule`` (one row per team-day).
+    Returns the rows read back.
+    """
+    plan = replace(Dp.DEFAULT_PLAN, start_date=start_date, survey_days=survey_days)
+    rows = Dp.replanned_rows(
+        read_path(spark, frame_path, "village_frame"), read_path(spark, submissions_path, "submissions"), plan)
+    rows.write.mode("errorifexists").parquet(f"{out_dir}/rows")
+    rows = spark.read.parquet(f"{out_dir}/rows")
+    Dp.team_days(rows.where(F.col("survey_date").isNotNull()), plan).write.mode("errorifexists").parquet(
+        f"{out_dir}/daily_schedule")
+    return rows.select("row_id", "lga", "ward", "village", "survey_date", "supervisor", "enumerator")
+
+
+def replan_unreached_villages_report(
+    spark: SparkSession, tables_dir: str, start_date: dt.date = dt.date(2026, 3, 12), survey_days: int = 10
+) -> DataFrame:
+    """Replan a folder's frame from halfway through fieldwork into a fresh run folder."""
+    return replan_unreached(
+        spark, table_path(tables_dir, "village_frame"), table_path(tables_dir, "submissions"),
+        new_run_dir(spark, "replan_unreached_villages"), start_date, survey_days)
+
+
 def plan_deployment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the planning job on a folder's frame into a fresh run folder."""
     return plan_deployment(spark, table_path(tables_dir, "village_frame"), new_run_dir(spark, "plan_deployment"))

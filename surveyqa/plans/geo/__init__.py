@@ -8,15 +8,15 @@ state the same results in plain SQL.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from surveyqa.operators import geo as G
-from surveyqa.plans.common import busiest, read_sql
+from surveyqa.plans.common import BUSIEST, Busiest, busiest, read_sql
 from surveyqa.session import new_run_dir
 from surveyqa.sources.csv_sink import write_folders
 from surveyqa.sources.tables import HOUSEHOLD_POINTS, read_path, read_table, table_path
 
-_BUSIEST = "busiest"
 MARKER_COLUMNS = [
     "row_id", "lga", "ward", "village", "lat", "lon", "household_id", "head_name", "point_revisit",
     "color", "directions_url",
@@ -27,12 +27,12 @@ def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "household_points")
 
 
-def _area(points: DataFrame, lga: str | Column | None) -> str | Column | None:
-    return busiest(points, "lga") if lga == _BUSIEST else lga
+def _area(points: DataFrame, lga: str | Column | Busiest | None) -> str | Column | None:
+    return busiest(points, "lga") if lga is BUSIEST else lga
 
 
 def filter_area_report(
-    spark: SparkSession, tables_dir: str, lga: str | Column | None = _BUSIEST, ward: str | None = None
+    spark: SparkSession, tables_dir: str, lga: str | Column | Busiest | None = BUSIEST, ward: str | None = None
 ) -> DataFrame:
     """Households of one area."""
     p = _points(spark, tables_dir)
@@ -40,7 +40,7 @@ def filter_area_report(
 
 
 def household_markers_report(
-    spark: SparkSession, tables_dir: str, lga: str | Column | None = _BUSIEST, ward: str | None = None
+    spark: SparkSession, tables_dir: str, lga: str | Column | Busiest | None = BUSIEST, ward: str | None = None
 ) -> DataFrame:
     """Map markers of one area."""
     p = _points(spark, tables_dir)
@@ -51,7 +51,7 @@ def household_markers_report(
 
 
 def area_center_report(
-    spark: SparkSession, tables_dir: str, lga: str | Column | None = _BUSIEST, ward: str | None = None
+    spark: SparkSession, tables_dir: str, lga: str | Column | Busiest | None = BUSIEST, ward: str | None = None
 ) -> DataFrame:
     """Centre of one area."""
     p = _points(spark, tables_dir)
@@ -88,7 +88,12 @@ def household_map_layer(spark: SparkSession, points_path: str, out_dir: str, cel
     folder), ``out_dir/centers`` per (LGA, ward) and ``out_dir/clusters``.
     Returns the markers read back.
     """
-    points = read_path(spark, points_path, "household_points")
+    return write_map_layer(read_path(spark, points_path, "household_points"), out_dir, cell_degrees)
+
+
+def write_map_layer(points: DataFrame, out_dir: str, cell_degrees: float = 0.01) -> DataFrame:
+    """Write the tables of :func:`household_map_layer` for any household points."""
+    spark = points.sparkSession
     write_folders(G.markers(points), ["lga"]).mode("errorifexists").parquet(f"{out_dir}/markers")
     G.area_centers(points).write.mode("errorifexists").parquet(f"{out_dir}/centers")
     G.point_clusters(points, cell_degrees).write.mode("errorifexists").parquet(f"{out_dir}/clusters")
@@ -105,5 +110,26 @@ def household_map_layer_report(spark: SparkSession, tables_dir: str) -> DataFram
     return household_map_layer(spark, table_path(tables_dir, "household_points"), new_run_dir(spark, "household_map_layer"))
 
 
+def map_zoom_layers(spark: SparkSession, points_path: str, out_dir: str, max_zoom: int = G.MAX_ZOOM) -> DataFrame:
+    """Write the household clusters of every map zoom, one folder per zoom below ``out_dir``.
+
+    A map that shows one zoom reads only its folder.  Returns the clusters.
+    """
+    clusters = G.zoom_clusters(read_path(spark, points_path, "household_points"), max_zoom)
+    # One or a few files per zoom: the rows of a zoom meet before they are written.
+    clusters.repartition("zoom", F.shiftright("cell_lat", 10)).write.mode("errorifexists").partitionBy("zoom").parquet(out_dir)
+    return spark.read.schema(clusters.schema).parquet(out_dir).select(*clusters.columns)
+
+
+def map_zoom_layers_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Household clusters for every zoom of the map, in a fresh run folder."""
+    return map_zoom_layers(spark, table_path(tables_dir, "household_points"), new_run_dir(spark, "map_zoom_layers"))
+
+
+def trace_enumerators_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every enumerator's day from stop to stop, with time, distance and speed."""
+    return G.enumerator_tracks(read_table(spark, tables_dir, "submissions"))
+
+
 def reference_sql(name: str) -> str:
     return read_sql(__file__, name)

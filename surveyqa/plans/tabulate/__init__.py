@@ -84,5 +84,45 @@ def tabulate_submissions_report(spark: SparkSession, tables_dir: str) -> DataFra
     return tabulate_submissions(spark, table_path(tables_dir, "submissions"), new_run_dir(spark, "tabulate_submissions"))
 
 
+MAX_COLUMNS = 2000  # of a pivot table
+OTHER = "(other)"  # heads the column of all further values
+
+
+def pivot_any_columns(
+    spark: SparkSession, submissions_path: str, out_dir: str, row: str, column: str, value: str,
+    agg: str = "count", max_columns: int = MAX_COLUMNS,
+) -> DataFrame:
+    """Pivot the submissions by two columns whose values are found in the data.
+
+    Writes ``out_dir/cells`` (all figures of every cell), ``out_dir/pivot`` (the
+    table itself, with the figure ``agg``) and ``out_dir/columns`` (the value
+    behind each column name: values may differ in case only, names may not).
+    With more than ``max_columns`` values the commonest get columns and the rest
+    share one.  Returns the cells.
+    """
+    Tb.pair_statistics(read_path(spark, submissions_path, "submissions"), row, column, value).write.mode(
+        "errorifexists").parquet(f"{out_dir}/pairs")
+    pairs = spark.read.parquet(f"{out_dir}/pairs")
+    found = Tb.commonest(pairs, column, max_columns + 1)
+    columns = found if len(found) <= max_columns else Tb.commonest(pairs, column, max_columns)
+    Tb.pivot_cells(pairs, row, column, columns).write.mode("errorifexists").parquet(f"{out_dir}/cells")
+    cells = spark.read.parquet(f"{out_dir}/cells")
+    names = Tb.column_names(columns, [row, OTHER])
+    if len(found) > max_columns:
+        columns, names = [*columns, None], [*names, OTHER]
+    kind = dict(pairs.dtypes)[column]
+    spark.createDataFrame(list(zip(names, columns)), f"name string, value {kind}").write.mode("errorifexists").parquet(
+        f"{out_dir}/columns")
+    if columns:
+        Tb.wide_pivot(cells, row, column, columns, names, agg).write.mode("errorifexists").parquet(f"{out_dir}/pivot")
+    return cells
+
+
+def pivot_any_columns_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Household sizes per LGA and enumerator, pivoted into a fresh run folder; the cells."""
+    return pivot_any_columns(
+        spark, table_path(tables_dir, "submissions"), new_run_dir(spark, "pivot_any_columns"), "lga", "enumerator_id", "people")
+
+
 def reference_sql(name: str) -> str:
     return read_sql(__file__, name)

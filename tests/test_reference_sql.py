@@ -38,7 +38,7 @@ def test_report_matches_sql(spark, folder, report, sql):
 # Reports whose result SQL cannot state: an estimate, and workbook decoding.
 WITHOUT_SQL = {
     "approx_households_by_lga", "ingest_workbooks", "merge_reuploaded_workbooks", "consolidate_submissions",
-    "workbook_corrections",
+    "workbook_corrections", "household_register",
 }
 
 
