@@ -6,6 +6,9 @@ each other on at least one curve, so a query is compared with a window of
 positions around its own on every curve; the candidates are merged and ranked
 by their true cosine.
 
+Equal vectors take one place on a curve, however many they are: the search runs
+over distinct vectors, and the ids behind each are put in afterwards.
+
 How wide the windows must be depends on the data.  The width is fitted: for a
 sample of queries the true neighbours are found by comparing with all vectors,
 and the window is made wide enough to reach ``recall`` of them.  Data without
@@ -66,16 +69,15 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
-    """Per query, its ``k`` best vectors other than itself: query id, vector id, cosine."""
+    """Per query, its ``k`` best vectors, itself included: query id, vector id, cosine."""
     norms, query_norms = np.linalg.norm(vectors, axis=1), np.linalg.norm(queries, axis=1)
     for start in range(0, len(queries), PAIRS):
         part, part_ids = queries[start : start + PAIRS], query_ids[start : start + PAIRS]
         rough = part @ vectors.T / norms / query_norms[start : start + PAIRS, None]
-        rough[part_ids[:, None] == ids] = -np.inf
         last = np.partition(rough, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(part), -2.0)
         # Products of whole matrices round differently from block to block.  The
         # cosines that count are summed pair by pair, so that equal vectors tie.
-        q, v = np.nonzero((rough >= last[:, None] - 1e-9) & (rough > -2))
+        q, v = np.nonzero(rough >= last[:, None] - 1e-9)
         exact = (part[q] * vectors[v]).sum(axis=1) / (query_norms[start + q] * norms[v])
         order = np.lexsort((ids[v], -exact, q))
         q, v, exact = q[order], v[order], exact[order]
@@ -110,14 +112,27 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return sound.where(F.size("embedding") == (usual or 0))
 
 
+def distinct_vectors(vectors: DataFrame, is_query: Column) -> DataFrame:
+    """One row per distinct vector: its smallest ``vec_id``, ``asked`` if any of its ids is a query, and ``copies``."""
+    return save(vectors.groupBy("embedding").agg(
+        F.min("vec_id").alias("vec_id"), F.max(is_query).alias("asked"), F.count("*").alias("copies")), "distinct-vectors")
+
+
+def _ids_by_vector(vectors: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``vec_id, first_id``: every id with the smallest id of an equal vector."""
+    repeated = distinct.where("copies > 1").select("embedding", F.col("vec_id").alias("first"))
+    return save(vectors.join(repeated, "embedding", "left").select(
+        "vec_id", F.coalesce("first", "vec_id").alias("first_id")), "vector-ids")
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def fit_window(vectors: DataFrame, places: DataFrame, is_query: Column, k: int, recall: float, sample: int) -> int:
+def fit_window(vectors: DataFrame, places: DataFrame, k: int, recall: float, sample: int) -> int:
     """Positions to each side of a query within which ``recall`` of the true neighbours lie on some curve."""
-    chosen = vectors.where(is_query).orderBy(F.xxhash64("vec_id")).limit(sample).collect()
+    chosen = vectors.where("asked").orderBy(F.xxhash64("vec_id")).limit(sample).collect()
     if not chosen:
         return 0
     queries, ids = np.array([r.embedding for r in chosen]), np.array([r.vec_id for r in chosen])
@@ -125,10 +140,10 @@ def fit_window(vectors: DataFrame, places: DataFrame, is_query: Column, k: int,
     def run(batches):
         for batch in slices(batches, BLOCK):
             if batch.num_rows:
-                found = _nearest(queries, ids, _matrix(batch.column("embedding")), batch.column("vec_id").to_numpy(), k)
+                found = _nearest(queries, ids, _matrix(batch.column("embedding")), batch.column("vec_id").to_numpy(), k + 1)
                 yield from _table(found).to_batches()
 
-    true = _best(vectors.select("vec_id", "embedding").mapInArrow(run, _FOUND), k)
+    true = _best(vectors.select("vec_id", "embedding").mapInArrow(run, _FOUND), k + 1).where("query_id <> vec_id")
     mine = places.select(F.col("vec_id").alias("query_id"), "curve", F.col("place").alias("query_place"))
     away = (
         true.join(places, "vec_id").join(mine, ["query_id", "curve"])
@@ -146,7 +161,8 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 5, curv
     fitted on at most ``sample`` queries.
     """
     ship_package(embeddings.sparkSession)
-    vectors = usable_vectors(embeddings)
+    usable = usable_vectors(embeddings)
+    vectors = distinct_vectors(usable, is_query)
     total = vectors.count()
 
     def key(batches):
@@ -159,10 +175,10 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 5, curv
                         "curve": pa.array([curve] * len(unit), pa.int32()),
                         "key": _curve_keys(unit, curve, curves).astype(np.int64), "vec_id": batch.column("vec_id")})
 
-    keyed = vectors.mapInArrow(key, "curve int, key long, vec_id long")
+    keyed = vectors.select("vec_id", "embedding").mapInArrow(key, "curve int, key long, vec_id long")
     ordered = global_positions(keyed, [F.col("curve"), F.col("key"), F.col("vec_id")])
     places = save(ordered.select("curve", "vec_id", (F.col("position") - 1 - F.col("curve") * total).alias("place")), "curve-places")
-    width = fit_window(vectors, places, is_query, k, recall, sample)
+    width = fit_window(vectors, places, k, recall, sample)
 
     # A task compares one block of vectors with the queries of one stretch of the curve.
     stretch = 50 * BLOCK
@@ -172,7 +188,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 5, curv
     blocks = placed.withColumn("block", div(F.col("place"), BLOCK)).withColumn(
         "stretch", F.explode(F.sequence(
             div(F.greatest(begin - width, F.lit(0)), stretch), div(F.least(begin + BLOCK + width, F.lit(total)), stretch))))
-    queries = placed.toDF(*placed.columns).where(is_query).withColumn("stretch", div(F.col("place"), stretch)).withColumn(
+    queries = placed.toDF(*placed.columns).where("asked").withColumn("stretch", div(F.col("place"), stretch)).withColumn(
         "block", F.explode(F.sequence(
             div(F.greatest(F.col("place") - width, F.lit(0)), BLOCK),
             div(F.least(F.col("place") + width, F.lit(total - 1)), BLOCK))))
@@ -181,11 +197,22 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 5, curv
         if not asked.num_rows or not block.num_rows:
             return _table([])
         return _table(_nearest(_matrix(asked["embedding"]), asked["vec_id"].to_numpy(),
-                               _matrix(block["embedding"]), block["vec_id"].to_numpy(), k))
+                               _matrix(block["embedding"]), block["vec_id"].to_numpy(), k + 1))
 
     group = ["curve", "block", "stretch"]
     found = queries.groupBy(*group).cogroup(blocks.groupBy(*group)).applyInArrow(compare, _FOUND)
-    return _best(found, k).select("query_id", "rank", "vec_id", "score")
+
+    # Of equal vectors, the k + 1 smallest ids can be among the k nearest of any query.
+    ids = _ids_by_vector(usable, vectors)
+    smallest = Window.partitionBy("first_id").orderBy("vec_id")
+    candidates = ids.withColumn("n", F.row_number().over(smallest)).where(F.col("n") <= k + 1).drop("n")
+    near = _best(found, k + 1).select("query_id", F.col("vec_id").alias("first_id"), "score").join(candidates, "first_id")
+    ranked = _best(near.select("query_id", "vec_id", "score"), k + 1).groupBy(F.col("query_id").alias("first_id")).agg(
+        F.array_sort(F.collect_list(F.struct("rank", "vec_id", "score"))).alias("near"))
+    others = F.slice(F.filter("near", lambda n: n["vec_id"] != F.col("query_id")), 1, k)
+    answers = ids.where(is_query).select(F.col("vec_id").alias("query_id"), "first_id").join(ranked, "first_id")
+    return answers.select("query_id", F.posexplode(others).alias("place", "near")).select(
+        "query_id", (F.col("place") + 1).alias("rank"), "near.vec_id", "near.score")
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

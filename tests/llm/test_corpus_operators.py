@@ -386,3 +386,32 @@ def test_of_rows_that_repeat_an_id_the_first_stays(spark):
     docs = spark.createDataFrame(rows, DOCS).repartition(4, "source")
     kept = {near_duplicates.keep_one_of_each(docs).first().source for _ in range(3)}
     assert len(kept) == 1
+
+
+def test_one_common_vector_keeps_the_windows_small(spark):
+    random = np.random.default_rng(8)
+    vectors = random.normal(size=(6000, 8)) * 0.05 + random.normal(size=(300, 8))[np.arange(6000) % 300]
+    vectors[random.random(6000) < 0.35] = vectors[17]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    widths = []
+    fit = curve_neighbours.fit_window
+    curve_neighbours.fit_window = lambda *args: widths.append(fit(*args)) or widths[-1]
+    try:
+        found = curve_neighbours.nearest_neighbours(table, F.col("vec_id") % 10 == 0).collect()
+    finally:
+        curve_neighbours.fit_window = fit
+    assert widths[0] < 1500
+    answers: dict[int, list] = {}
+    for r in sorted(found, key=lambda r: (r.query_id, r.rank)):
+        answers.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    hits = 0
+    for q in range(0, 6000, 10):
+        near = np.round(unit @ unit[q], 12)
+        near[q] = -2
+        best = np.lexsort((np.arange(6000), -near))[:5].tolist()
+        assert len(answers[q]) == 5 and all(abs(near[v] - s) < 1e-9 for v, s in answers[q])
+        hits += len({v for v, _ in answers[q]} & set(best))
+        if (vectors[q] == vectors[17]).all():
+            assert [v for v, _ in answers[q]] == best
+    assert hits >= 0.9 * 3000
