@@ -27,7 +27,7 @@ from surveyqa.session import new_run_dir
 
 END_ID = 2
 HEAD, TAIL = 12, 4  # bytes around a payload
-RUN = 200  # new words encoded in one text
+RUN = 50  # new words encoded in one text
 INDEX = "doc_id long, part int, file string, offset long, length long, n_tokens long, start_in_part long"
 # A single space between two other characters always begins a token of a
 # byte-level vocabulary, so the texts on both sides can be encoded apart.
@@ -127,7 +127,7 @@ def write_token_records(docs: DataFrame, out_dir: str, tokenizer_path: str, end_
         store.create_dir(f"{folder}/records", recursive=True)
         out, offset, start = None, 0, 0
         try:
-            for batch in slices(batches, 512):
+            for batch in slices(batches, 1024):
                 if not batch.num_rows:
                     continue
                 out = out or store.open_output_stream(f"{folder}/{name}")

@@ -6,6 +6,7 @@ import os
 import tempfile
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -99,43 +100,34 @@ def keep_rows(docs: DataFrame, text: str, verdicts) -> DataFrame:
 
 
 class Memory:
-    """Encoded words of recent texts, within about ``2 * size`` bytes.
+    """Encoded words of recent texts: at most ``2 * limit`` of up to ``LONGEST`` characters.
 
-    When the words learned since the last change fill ``size`` bytes, the older
-    half is forgotten; words in steady use are carried over.  Words of more than
-    ``LONGEST`` characters, such as whole texts without spaces, are not kept.
+    When ``limit`` words are new since the last change, the older half is
+    forgotten; words in steady use are carried over.  Longer words, such as
+    whole texts without spaces, are not kept, so an entry takes at most a few
+    hundred bytes.
     """
 
-    LONGEST = 64
-    ENTRY = 200  # bytes that a word takes besides its characters and ids, about
+    LONGEST = 32
 
-    def __init__(self, size: int = 100 << 20):
-        self.size, self.used = size, 0
+    def __init__(self, limit: int = 600_000):
+        self.limit = limit
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[list[str]], compute: Callable[[list[str]], Iterable[bytes]]) -> list[bytes]:
         """The joined ids of each text's words; ``compute`` maps a list of new words to theirs."""
-        recent = self.recent
-        out: list[bytes | None] = []
-        for words in texts:
-            try:
-                out.append(b"".join(map(recent.get, words)))
-            except TypeError:  # a word is not known
-                out.append(None)
-        late = [i for i, ids in enumerate(out) if ids is None]
-        missing = {word for i in late for word in texts[i] if word not in recent}
-        known = {word: self.older[word] for word in missing if word in self.older}
-        new = [word for word in missing if word not in known]
-        known.update(zip(new, compute(new)))
-        recent.update(known)
-        for i in late:
-            out[i] = b"".join(map(recent.__getitem__, texts[i]))
-        for word, ids in known.items():
-            if len(word) > self.LONGEST:
-                del recent[word]
+        recent, older, new = self.recent, self.older, []
+        for word in [word for word in set(chain.from_iterable(texts)) if word not in recent]:
+            ids = older.get(word)
+            if ids is None:
+                new.append(word)
             else:
-                self.used += self.ENTRY + len(word) + len(ids)
-        if self.used > self.size:
-            self.recent, self.older, self.used = {}, recent, 0
+                recent[word] = ids
+        recent.update(zip(new, compute(new)))
+        out = [b"".join(map(recent.__getitem__, words)) for words in texts]
+        for word in [word for word in new if len(word) > self.LONGEST]:
+            del recent[word]
+        if len(recent) > self.limit:
+            self.recent, self.older = {}, recent
         return out

@@ -328,7 +328,7 @@ def test_languages_survive_texts_without_letters(spark):
 
 
 @pytest.mark.parametrize("encoder", ["pieces", "bytes"])
-def test_remembered_words_stay_within_their_bytes(encoder):
+def test_remembered_words_stay_few_and_short(encoder):
     random = np.random.default_rng(7)
     texts = ["".join(map(chr, random.integers(0x4E00, 0x9000, 2000))) for _ in range(60)]  # no spaces
     texts += ["", " ", " a", "a  b", "the same words", *(prose("one two three é", 9, i) + f" w{i}" for i in range(300))]
@@ -340,13 +340,13 @@ def test_remembered_words_stay_within_their_bytes(encoder):
         with open(token_records.default_tokenizer(), encoding="utf-8") as file:
             mine = token_records.WordTokenizer(file.read())
         expected = [one.ids for one in mine.library.encode_batch(texts, add_special_tokens=False)]
-    mine.memory.size = 20_000
+    mine.memory.limit = 50
     for start in range(0, len(texts), 20):
         ids = mine.encode(texts[start : start + 20])
         ids = [np.frombuffer(one, "<i4" if encoder == "pieces" else f"<u{mine.width}").tolist() for one in ids]
         assert ids == expected[start : start + 20]
         for words in (mine.memory.recent, mine.memory.older):
-            assert sum(len(word) + len(found) for word, found in words.items()) < 40_000
+            assert len(words) <= 50 + 4 * 20 and all(len(word) <= 32 and len(found) < 400 for word, found in words.items())
 
 
 def test_documents_without_words_follow_the_draw_once(spark):
