@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+from pathlib import Path
 
 from surveyqa.session import build_session
 
@@ -61,6 +62,13 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("merge-workbooks", help="keep each file name's latest readable upload")
     s.add_argument("uploads"), s.add_argument("out"), s.add_argument("--previous")
 
+    s = sub.add_parser("update-workbooks", help="merge an upload log into a lasting table, rewriting only what changed")
+    s.add_argument("uploads"), s.add_argument("table")
+
+    s = sub.add_parser("search", help="export the submissions found by a search saved as JSON")
+    s.add_argument("submissions"), s.add_argument("search", type=Path), s.add_argument("out")
+    s.add_argument("--lga")
+
     s = sub.add_parser("narrow-types", help="store a submissions table in smaller types")
     s.add_argument("submissions"), s.add_argument("out"), s.add_argument("--floats", action="store_true")
     return p
@@ -115,6 +123,14 @@ def main(argv: list[str] | None = None) -> None:
         from surveyqa.plans.ingest import merge_reuploaded_workbooks
 
         merge_reuploaded_workbooks(spark, a.uploads, a.out, a.previous)
+    elif a.job == "update-workbooks":
+        from surveyqa.plans.ingest import update_workbook_table
+
+        update_workbook_table(spark, a.uploads, a.table)
+    elif a.job == "search":
+        from surveyqa.plans.cleaning import export_search_results
+
+        export_search_results(spark, a.submissions, a.out, a.search.read_text(), a.lga)
     elif a.job == "narrow-types":
         from surveyqa.plans.profile import narrow_types
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyqa.functions.predicates import Condition, Group
+from surveyqa.functions.saved_search import parse_search
 from surveyqa.operators import cleaning as K
 from surveyqa.plans.common import busiest, read_sql
 from surveyqa.plans.ingest import merge_reuploaded_workbooks
@@ -199,14 +200,18 @@ FOLLOW_UP_SEARCH = Group(
 
 
 def export_search_results(
-    spark: SparkSession, submissions_path: str, out_dir: str, search: Condition | Group,
+    spark: SparkSession, submissions_path: str, out_dir: str, search: Condition | Group | str,
     lga: str | Column | None = None,
 ) -> DataFrame:
     """Export the cleaned submissions that a nested search finds, as CSV; return the text read back.
 
+    ``search`` may also be the JSON text of a saved search.
+
     Duplicate flags are set over the whole table before the LGA and the search apply.
     """
     cleaned = K.clean_submissions(read_path(spark, submissions_path, "submissions"))
+    if isinstance(search, str):
+        search = parse_search(search, cleaned.schema)
     hits = K.filter_lga(cleaned, lga).where(search.to_column())
     export_csv(hits, out_dir)
     return read_back_text(spark, out_dir, cleaned.columns)
@@ -220,6 +225,27 @@ def export_search_results_report(spark: SparkSession, tables_dir: str) -> DataFr
     return out.select(*_id_first(out))
 
 
+# Large households, or fairly large ones with few nets, whose nets are not in use and lack a comment.
+CROWDED_HOUSEHOLDS = """
+{"logic": "AND", "criteria": [
+    {"logic": "OR", "criteria": [
+        {"data": "people", "condition": ">", "value": ["12"]},
+        {"logic": "AND", "criteria": [
+            {"data": "people", "condition": "between", "value": ["7", "12"]},
+            {"data": "nets_hung", "condition": "<", "value": ["2"]}]}]},
+    {"data": "nets_ok", "condition": "!starts", "value": ["yes"]},
+    {"data": "comments", "condition": "null"},
+    {"data": "submitted_at", "condition": ">=", "value": ["2026-03-04T00:00:00"]}]}
+"""
+
+
+def saved_search_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crowded households whose nets need a second look, found by a saved search."""
+    forms = _submissions(spark, tables_dir)
+    return forms.where(parse_search(CROWDED_HOUSEHOLDS, forms.schema).to_column()).select(
+        "row_id", "household_id", "lga", "enumerator_id", "people", "nets_hung", "nets_ok", "submitted_at")
+
+
 def resolve_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every repeat of a household's first form: resent, same answers, or a conflict."""
     return K.resolve_duplicates(_submissions(spark, tables_dir))

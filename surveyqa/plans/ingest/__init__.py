@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyqa.session import new_run_dir
+from surveyqa.sources import workbook_table
 from surveyqa.sources import workbooks as W
 from surveyqa.sources.tables import read_path, table_path
 
@@ -57,7 +58,8 @@ def merge_reuploaded_workbooks(
     so a newer upload of a name replaces all of that name's rows and leaves
     other names untouched, and running again over the same uploads gives
     the same table.  Writes ``out_dir/rows``, ``out_dir/status`` and
-    ``out_dir/quarantine``; returns the rows read back.
+    ``out_dir/quarantine``; returns the rows read back.  This writes the whole
+    table anew; :func:`update_workbook_table` rewrites only what changed.
     """
     staged = ingest_workbooks(spark, uploads_path, f"{out_dir}/_staged")
     rows = staged
@@ -80,9 +82,19 @@ def merge_reuploaded_workbooks(
     return spark.read.parquet(f"{out_dir}/rows").select(*W.ROW_COLUMNS)
 
 
+def update_workbook_table(spark: SparkSession, uploads_path: str, table_dir: str, buckets: int = 64) -> DataFrame:
+    """Merge an upload log into the lasting table at ``table_dir``; the current rows.
+
+    Only uploads that the table lacks are decoded, and only the buckets of
+    their file names are rewritten.  A stopped merge can simply be repeated.
+    """
+    workbook_table.merge_uploads(spark, read_path(spark, uploads_path, "workbook_uploads"), table_dir, buckets)
+    return workbook_table.table_rows(spark, table_dir)
+
+
 def merge_reuploaded_workbooks_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge a folder's upload log into a fresh table; the current rows."""
-    return merge_reuploaded_workbooks(
+    """Merge a folder's upload log into a new workbook table; the current rows."""
+    return update_workbook_table(
         spark, table_path(tables_dir, "workbook_uploads"), new_run_dir(spark, "merge_reuploaded_workbooks")
     )
 
