@@ -8,6 +8,13 @@ aggregated before any shuffle and spread over several tasks when alerts are
 made.  Both tables are written per batch id: a batch repeated after a restart
 replaces its own folder and ignores what it had stored before, so every alert
 is written once.  Forms without a household id raise no alert.
+
+First arrivals are kept in segments.  After every ``fan_in`` batches their
+segments are merged into one, after every ``fan_in`` merged ones these again,
+and so on, so that a batch reads a number of segments that grows only with the
+logarithm of the batches before it.  Which segments these are follows from the
+batch id alone.  Their files hold a Bloom filter of the household ids: a small
+batch looks its ids up by value and skips the files that lack them.
 """
 
 from __future__ import annotations
@@ -19,7 +26,69 @@ from pyspark.sql.streaming import StreamingQuery
 from surveyqa.operators.skew import salted_join
 
 ALERT_COLUMNS = ("row_id", "household_id", "submitted_at", "first_row_id")
-_FIRST_SCHEMA = "household_id string, first_row_id long, is_new boolean, batch_id long"
+_FIRST_SCHEMA = "household_id string, first_row_id long, is_new boolean"
+# Batches of at most this many households look them up by value; larger ones join all stored ids.
+LOOKUP_HOUSEHOLDS = 1000
+
+
+def segments(batches: int, fan_in: int) -> list[tuple[int, int]]:
+    """``(level, end)`` of the segments that together hold the first ``batches`` batches.
+
+    A segment of a level covers ``fan_in ** level`` batches, up to but without ``end``.
+    """
+    found, end, level = [], batches, 0
+    while end:
+        size = fan_in**level
+        for _ in range(end // size % fan_in):
+            found.append((level, end))
+            end -= size
+        level += 1
+    return found
+
+
+class FirstArrivals:
+    """The stored first form of every household, below ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, fan_in: int = 8):
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
+        self.spark, self.path, self.fan_in = spark, path, fan_in
+
+    def folder(self, level: int, end: int) -> str:
+        return f"{self.path}/level={level}/end={end}"
+
+    def _read(self, parts: list[tuple[int, int]]) -> DataFrame:
+        stored = self.spark.read.schema(_FIRST_SCHEMA).parquet(*[self.folder(*p) for p in parts])
+        return stored.where("is_new")
+
+    def _write(self, firsts: DataFrame, level: int, end: int) -> None:
+        firsts.write.mode("overwrite").option("parquet.bloom.filter.enabled#household_id", "true").option(
+            "parquet.bloom.filter.adaptive.enabled", "true").parquet(self.folder(level, end))
+
+    def known(self, forms: DataFrame, batch_id: int) -> DataFrame | None:
+        """Households stored before this batch: those in ``forms`` if they are few, else all."""
+        if not batch_id:
+            return None
+        stored = self._read(segments(batch_id, self.fan_in)).select("household_id", "first_row_id")
+        some = forms.select("household_id").distinct().limit(LOOKUP_HOUSEHOLDS + 1).collect()
+        if len(some) > LOOKUP_HOUSEHOLDS:
+            return stored
+        return stored.where(F.col("household_id").isin([r["household_id"] for r in some]))
+
+    def add(self, firsts: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's households; returns them read back."""
+        self._write(firsts, 0, batch_id + 1)
+        return self.spark.read.schema(_FIRST_SCHEMA).parquet(self.folder(0, batch_id + 1))
+
+    def merge(self, batch_id: int) -> None:
+        """Merge the segments that this batch completes, sorted by household."""
+        end, level = batch_id + 1, 1
+        while end % self.fan_in**level == 0:
+            size = self.fan_in ** (level - 1)
+            parts = [(level - 1, end - i * size) for i in range(self.fan_in)]
+            merged = self._read(parts).repartitionByRange("household_id").sortWithinPartitions("household_id")
+            self._write(merged, level, end)
+            level += 1
 
 
 def first_arrivals(forms: DataFrame, known: DataFrame | None) -> DataFrame:
@@ -45,21 +114,19 @@ def duplicate_alerts(forms: DataFrame, firsts: DataFrame) -> DataFrame:
 
 
 def start_duplicate_alerts(
-    stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
+    stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True, fan_in: int = 8
 ) -> StreamingQuery:
-    """Write alerts and first arrivals below ``out_dir``, progress to ``checkpoint_dir``."""
+    """Write alerts and first arrivals below ``out_dir``, progress to ``checkpoint_dir``.
+
+    ``fan_in`` is the number of segments merged into one; a restart must keep it.
+    """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        stored = FirstArrivals(batch.sparkSession, f"{out_dir}/first_arrivals", fan_in)
         forms = batch.where(F.col("household_id").isNotNull()).select("row_id", "household_id", "submitted_at")
-        known = None
-        if batch_id:
-            stored = spark.read.schema(_FIRST_SCHEMA).parquet(f"{out_dir}/first_arrivals")
-            known = stored.where((F.col("batch_id") < batch_id) & F.col("is_new")).select("household_id", "first_row_id")
-        here = f"{out_dir}/first_arrivals/batch_id={batch_id}"
-        first_arrivals(forms, known).write.mode("overwrite").parquet(here)
-        duplicate_alerts(forms, spark.read.parquet(here)).write.mode("overwrite").parquet(
-            f"{out_dir}/alerts/batch_id={batch_id}")
+        firsts = stored.add(first_arrivals(forms, stored.known(forms, batch_id)), batch_id)
+        duplicate_alerts(forms, firsts).write.mode("overwrite").parquet(f"{out_dir}/alerts/batch_id={batch_id}")
+        stored.merge(batch_id)
 
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -40,6 +40,45 @@ def test_duplicate_alerts_across_batches_and_restarts(spark):
     assert got == [(3, "A", 1), (4, "B", 2), (6, "A", 1)]
 
 
+def test_segments_cover_every_batch_once():
+    for fan_in in (2, 3, 8):
+        for batches in range(200):
+            spans = [(end - fan_in**level, end) for level, end in SD.segments(batches, fan_in)]
+            assert sorted(b for start, end in spans for b in range(start, end)) == list(range(batches))
+            assert len(spans) <= (fan_in - 1) * 8
+
+
+def test_alerts_over_many_merged_batches_equal_a_direct_count(spark, tmp_path, monkeypatch):
+    landing, out, ckpt = (str(tmp_path / x) for x in ("landing", "out", "ckpt"))
+    monkeypatch.setattr(SD, "LOOKUP_HOUSEHOLDS", 3)  # some batches look ids up, others join them all
+    first, want, row = {}, [], 0
+    for batch, households in enumerate(["AB", "A", "BCDEF", "", "CG", "AFGH", "HI"]):
+        rows = []
+        for hh in households + households[:1]:
+            row += 1
+            rows.append((row, hh, "North", 0, row))
+            if first.setdefault(hh, row) != row:
+                want.append((row, hh, first[hh]))
+        _land(spark, landing, rows or [(1000 + batch, None, "North", 0, 1000 + batch)])
+        SD.start_duplicate_alerts(SC.read_submissions_stream(spark, landing), out, ckpt, fan_in=2).awaitTermination()
+    assert sorted((r.row_id, r.household_id, r.first_row_id) for r in SD.alerts(spark, out).collect()) == want
+    assert SD.segments(7, 2) == [(0, 7), (1, 6), (2, 4)]
+    assert os.path.isdir(f"{out}/first_arrivals/level=2/end=4")
+
+
+def test_small_batches_skip_files_without_their_households(spark, tmp_path):
+    stored = SD.FirstArrivals(spark, str(tmp_path / "firsts"))
+    ids = spark.range(0, 40_000, 1, 8).selectExpr(
+        "concat('HH-', sha2(string(id), 256)) household_id", "id first_row_id", "true is_new")
+    stored.add(ids, 0)
+    wanted = ids.where("first_row_id in (7, 12)")
+    found = stored.known(wanted, 1)
+    assert sorted(r.first_row_id for r in found.collect()) == [7, 12]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    # Both rows lie in the first of eight files; the ranges of ids overlap, so only Bloom filters can tell.
+    assert scan.metrics().apply("numOutputRows").value() == 5_000
+
+
 def test_running_coverage_counts_late_forms_on_their_day(spark):
     root = tempfile.mkdtemp(prefix="surveyqa-stream-")
     landing, out, ckpt = (os.path.join(root, x) for x in ("landing", "out", "ckpt"))
