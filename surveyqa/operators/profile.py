@@ -5,11 +5,14 @@ values: every column is unpivoted to ``(column, value)`` and deduplicated
 with map-side partial aggregation, so low-cardinality columns collapse
 before the shuffle.  Text is replaced by its SHA-256 digest before
 deduplication, so a column of free text shuffles 64 characters per distinct
-value, however long the text.
+value, however long the text.  Integers are gathered as bits of 64-bit words
+instead: a column of consecutive ids shuffles one row for 64 values.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,6 +58,17 @@ def _distinct_token(c: Column, t: T.DataType) -> Column:
     return c.cast("string")
 
 
+def _distinct_integers(df: DataFrame, columns: list[tuple[int, str]]) -> DataFrame:
+    """Exact ``idx, distinct`` of integer columns, from one bit per value in words of 64."""
+    values = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("idx"), F.col(f"`{name}`").cast("long").alias("v")) for i, name in columns
+    ]))).where(F.col("v").isNotNull())
+    # Shifting 1 by a long's lowest six bits sets the value's own bit.
+    bit = F.expr("shiftleft(1L, cast(v & 63 as int))")
+    words = values.groupBy("idx", F.shiftright("v", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return words.groupBy("idx").agg(F.sum(F.bit_count("bits")).alias("distinct"))
+
+
 def _fits_int(nn: Column, lo: Column, hi: Column) -> Column:
     return (nn > 0) & (lo > F.lit(INT32_MIN)) & (hi < F.lit(INT32_MAX))
 
@@ -92,12 +106,16 @@ def profile_columns(df: DataFrame) -> DataFrame:
         )
     per_column = stats.select("_rows", F.inline(F.array(*entries)))
 
+    integers = [(i, f.name) for i, f in enumerate(fields) if isinstance(f.dataType, _INTEGRAL)]
     tokens = [
         F.struct(F.lit(i).alias("idx"), _distinct_token(F.col(f"`{f.name}`"), f.dataType).alias("v"))
-        for i, f in enumerate(fields)
+        for i, f in enumerate(fields) if not isinstance(f.dataType, _INTEGRAL)
     ]
-    values = df.select(F.inline(F.array(*tokens))).where(F.col("v").isNotNull())
-    distinct = values.distinct().groupBy("idx").agg(F.count(F.lit(1)).alias("distinct"))
+    counts = [_distinct_integers(df, integers)] if integers else []
+    if tokens:
+        values = df.select(F.inline(F.array(*tokens))).where(F.col("v").isNotNull())
+        counts.append(values.distinct().groupBy("idx").agg(F.count(F.lit(1)).alias("distinct")))
+    distinct = reduce(DataFrame.unionAll, counts)
 
     out = per_column.join(distinct, "idx", "left").withColumn(
         "distinct", F.coalesce(F.col("distinct"), F.lit(0)).cast("long")

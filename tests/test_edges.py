@@ -108,3 +108,13 @@ def test_key_heavy_on_both_sides_is_cut_into_a_grid(spark, monkeypatch):
     assert cells.agg(F.max("count")).first()[0] < 25
     joined = skew.salted_join(left, right, "a", "b", salt_from="i", small_salt_from="j", min_rows=10)
     assert joined.count() == joined.distinct().count() == 2400
+
+
+def test_distinct_integers_are_exact_at_the_ends_of_their_range(spark):
+    from surveyqa.operators.profile import profile_columns
+
+    ends = [-(2**63), -(2**63) + 1, -65, -64, -1, 0, 1, 63, 64, 2**63 - 1]
+    rows = [(v, v % 3, None) for v in ends + ends + list(range(1000, 1200))] + [(None, None, None)]
+    df = spark.createDataFrame(rows, "wide long, `a small.one` int, nothing long")
+    got = {r.column_name: r.distinct for r in profile_columns(df).collect()}
+    assert got == {"wide": len(ends) + 200, "a small.one": 3, "nothing": 0}
