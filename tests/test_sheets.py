@@ -5,12 +5,17 @@ All names, ids and answers in these workbooks are made up for the tests.
 
 from __future__ import annotations
 
+import io
+import zipfile
+
 import pytest
+from pyspark.sql import functions as F
 
+from surveyqa.operators.compare import revisited_rows
 from surveyqa.operators.deployment import FrameError
 from surveyqa.plans.compare import compare_workbooks
 from surveyqa.plans.deployment import plan_from_workbooks
-from surveyqa.sources import sheets
+from surveyqa.sources import sheets, xlsx
 from surveyqa.sources.workbooks import as_count, read_workbook_folder
 from test_workbooks import make_workbook
 
@@ -91,3 +96,49 @@ def test_folder_of_workbooks(spark, tmp_path):
 def test_padded_integers_are_read_whole():
     assert as_count(" " * 200 + "+0005\n") == 5 and as_count("-" + "0" * 5000 + "7") == -7
     assert as_count("9223372036854775807") == 9223372036854775807 and as_count("9223372036854775808") is None
+
+
+def with_sheet_xml(rows: str) -> bytes:
+    """A workbook whose first sheet has these rows."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(make_workbook([[]]))) as old, zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name) if name != "xl/worksheets/sheet1.xml" else (
+                f'<worksheet xmlns="{xlsx._MAIN[1:-1]}"><sheetData>{rows}</sheetData></worksheet>'))
+    return out.getvalue()
+
+
+PLAIN = ('<row r="2" spans="1:3"><c r="A2" s="1" t="str"><v>a &lt;&#66;&amp;</v></c><c r="C2"><v>2.5</v></c></row>'
+         '<row><c t="inlineStr"><is><t xml:space="preserve"> x\r\n</t></is></c><c/><c t="b"><v>1</v></c></row>')
+PLAIN_CELLS = [(2, {0: "a <B&", 2: 2.5}), (3, {0: " x\n", 2: True})]
+
+
+def test_plain_sheets_need_no_element_tree(monkeypatch):
+    book = with_sheet_xml(PLAIN)
+    assert list(xlsx.first_sheet_rows(book)) == PLAIN_CELLS
+    monkeypatch.setattr(xlsx, "_tree_rows", None)
+    assert list(xlsx.first_sheet_rows(book)) == PLAIN_CELLS
+
+
+@pytest.mark.parametrize("other, cells", [
+    ('<row><c t="str"><f>A1</f><v>f</v></c></row>', {0: "f"}),
+    ('<!-- <row r="9"></row> --><row><c><v>7</v></c></row>', {0: 7.0}),
+    ('<row><c t="inlineStr"><is><r><t>a</t></r><r><t>b</t></r></is></c></row>', {0: "ab"}),
+    ('<row><c t="str"><v><![CDATA[</row>]]></v></c></row>', {0: "</row>"}),
+])
+def test_other_cells_are_read_from_where_they_begin(monkeypatch, other, cells):
+    monkeypatch.setattr(xlsx, "BLOCK_BYTES", 64)
+    assert list(xlsx.first_sheet_rows(with_sheet_xml(PLAIN + other))) == [*PLAIN_CELLS, (4, cells)]
+
+
+def test_small_workbooks_are_spread_over_tasks(spark):
+    files = frame_files(spark, *[[FRAME, village(str(i))] for i in range(40)])
+    decoded = sheets.decode_sheets(files, sheets.VILLAGE_FRAMES).withColumn("task", F.spark_partition_id())
+    rows = decoded.collect()
+    assert len(rows) == 40 and len({r.task for r in rows}) > 1
+
+
+def test_only_revisited_households_can_pair(spark):
+    main = spark.createDataFrame([(1, "H1"), (2, "H2"), (3, "H1"), (4, None)], "row_id long, household_id string")
+    again = spark.createDataFrame([(1, "H1"), (2, "H1"), (3, None)], "row_id long, household_id string")
+    assert sorted(r.row_id for r in revisited_rows(main, again).collect()) == [1, 3, 4]
