repair_revisit_ids: shuffle only the id forms that can match

Symptom: repair_revisit_ids shuffled several times more data than it read.
Evidence: with 0.07 GB of tables, every known id was written to the shuffle in all its one-slip forms (13.1 million rows, 320 MB), and the joined result was worked out again for each use.
Fix: forms whose hash slot no unknown id uses are left out before the shuffle, through a broadcast of at most about a million slot numbers at any data size; the unknown ids and their candidates are worked out once and checkpointed.
Effect: at 1 GB of input CPU 803 -> 482 s, shuffle 0.79 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.29 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 135 -> 111 MB; at 6 GB of input CPU 3327 -> 2006 s, shuffle 32.55 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.73 GB, longest task 141 -> 113 s, peak JVM execution memory of a task 420 -> 505 MB; with hot keys, at 1 GB of input CPU 702 -> 428 s, shuffle 5.42 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.29 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 101 -> 111 MB.

@@ -29,7 +29,8 @@ from pyspark.sql import types as T
 
 from surveyqa.functions.predicates import equals_param
 from surveyqa.functions.text import joined_label, normalized_name, percent_text, value_text
-from surveyqa.operators.skew import salted_join
+from surveyqa.operators.skew import possible_matches, salted_join
+from surveyqa.session import shared_dir
 
 DEFAULT_VARIABLES = ("people", "sleeping_spaces", "nets_hung", "nets_not_hung", "nets_ok")
 DEFAULT_THRESHOLD = 96.0
@@ -447,19 +448,24 @@ def repair_revisit_ids(
     """
     vars_ = compared_variables(main, revisits, variables)
     mt, rt = column_types(main), column_types(revisits)
-    orphans = orphan_revisits(main, revisits.where(F.col(key).isNotNull()), key)
+    shared_dir(main.sparkSession)  # checkpoints must go to the cluster's shared folder
+    # The unknown ids and their candidates are few, and each is used several times.
+    orphans = orphan_revisits(main, revisits.where(F.col(key).isNotNull()), key).select(
+        *dict.fromkeys(["row_id", key, *vars_])).checkpoint()
     asked = _with_slips(
         orphans.select(F.col(key).alias("_asked")).distinct().withColumn("_asked_text", normalized_name("_asked")), "_asked_text")
     known = _with_slips(
         main.where(F.col(key).isNotNull()).select(F.col(key).alias("candidate_id")).distinct()
         .withColumn("_known_text", normalized_name("candidate_id")), "_known_text")
-    candidates = known.join(asked, "_form").where(
-        one_slip_apart(F.col("_asked_text"), F.col("_known_text"))).select("_asked", "candidate_id").distinct()
+    # Known ids have many forms, of which hardly any is asked for; the others are not shuffled.
+    candidates = possible_matches(known, "_form", asked, "_form").join(asked, "_form").where(
+        one_slip_apart(F.col("_asked_text"), F.col("_known_text"))).select("_asked", "candidate_id").checkpoint().distinct()
 
     # Of a candidate's forms only the different sets of answers matter.
     answers = F.struct(*[answer_key(F.col(v), mt[v], rt[v]).alias(v) for v in vars_])
     wanted = candidates.select(F.col("candidate_id").alias("_wanted")).distinct()
-    given = salted_join(main, wanted, key, "_wanted", "left_semi", null_safe=False).select(
+    forms = possible_matches(main, key, wanted, "_wanted")
+    given = salted_join(forms, wanted, key, "_wanted", "left_semi", null_safe=False).select(
         F.col(key).alias("candidate_id"), answers.alias("_given")).distinct()
     told = orphans.select(
         F.col("row_id").alias("revisit_row_id"), F.col(key).alias("household_id"),

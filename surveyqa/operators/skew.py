@@ -24,6 +24,22 @@ from pyspark.sql import functions as F
 HEAVY_ROWS = 1_000_000
 # Rows of a heavy key per salted piece.
 ROWS_PER_SALT = 1_000_000
+# Hash slots that tell which values may have a match; no table of them is larger.
+SLOTS = 1 << 20
+
+
+def possible_matches(df: DataFrame, column: str, wanted: DataFrame, wanted_column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` may equal a ``wanted_column`` of ``wanted``, few others.
+
+    For a join of many rows to few: most rows without a match are left out
+    before the shuffle.  Only the hash slots of the wanted values are broadcast,
+    at most ``SLOTS`` numbers however many values there are; the more slots are
+    taken, the more rows pass.  Both columns must have the same type, and the
+    join itself must still follow.
+    """
+    slot = lambda name: F.pmod(F.xxhash64(name), F.lit(SLOTS))
+    taken = wanted.select(slot(wanted_column).alias("_slot")).distinct()
+    return df.join(F.broadcast(taken), slot(column) == F.col("_slot"), "left_semi")
 
 
 def _salt_count(n: Column) -> Column:

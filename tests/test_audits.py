@@ -12,6 +12,7 @@ from test_workbooks import make_workbook
 from surveyqa.functions.predicates import Condition, Group
 from surveyqa.operators import cleaning as K
 from surveyqa.operators import compare as C
+from surveyqa.operators import skew
 from surveyqa.plans.cleaning import consolidate_submissions
 from surveyqa.plans.compare import export_report_tables
 from surveyqa.plans.ingest import workbook_corrections
@@ -102,6 +103,27 @@ def test_one_typing_slip_is_repaired(spark):
     assert [r.candidate_id for r in out if r.household_id == "H5" and r.is_best] == ["H1"]
 
 
+def test_repair_keeps_missing_ids_apart_and_repeated_rows_together(spark):
+    # Made-up ids; one form and one revisit come twice, and both tables have rows without an id.
+    t = dt.datetime(2026, 3, 4)
+    forms = fixtures.submissions(spark)
+    forms = forms.union(forms)
+    rows = [(1, "H5", 5, None, None, None, "no", "C3", t)] * 2 + [
+        (2, None, 5, None, None, None, "no", "C3", t), (3, "", 5, None, None, None, "no", "C3", t)]
+    out = C.repair_revisit_ids(forms, spark.createDataFrame(rows, REVISITS)).collect()
+    assert sorted((r.revisit_row_id, r.candidate_id or "") for r in out) == [
+        (1, "H1"), (1, "H2"), (1, "H3"), (1, "H4"), (3, "")]
+
+
+def test_rows_without_a_match_are_left_out_before_a_join(spark, monkeypatch):
+    many = spark.range(100_000).selectExpr("IF(id = 0, NULL, concat('H', id)) AS household_id")
+    few = spark.createDataFrame([("H7",), ("H99999",), ("H7",), ("X",), (None,)], "wanted string")
+    kept = [r.household_id for r in skew.possible_matches(many, "household_id", few, "wanted").collect()]
+    assert {"H7", "H99999", None} <= set(kept) and len(kept) < 50
+    monkeypatch.setattr(skew, "SLOTS", 1)  # with every slot taken, all rows pass
+    assert skew.possible_matches(many, "household_id", few, "wanted").count() == 100_000
+
+
 def test_an_id_sent_mostly_by_one_household_alerts_across_batches(spark):
     from surveyqa.streaming import alerts as SD
 
