stream_duplicate_alerts: count each batch once and join only repeats

Symptom: stream_duplicate_alerts read every batch of forms up to five times.
Evidence: besides the aggregation of first arrivals, each batch was scanned again to find frequent households and again to see whether it has few households; then all its households were joined back although most have a single form and no alert.
Fix: the first-arrivals table also keeps each household's number of forms, which tells the frequent ones and leaves new households with one form out of the join; the first forms of a batch usually tell that it has many households.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 610 -> 381 s, shuffle 0.86 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 4.11 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1876 -> 1396 s, shuffle 5.20 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 32.87 -> 24.45 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 581 -> 444 s, shuffle 0.86 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 4.11 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from surveyqa.operators.skew import salted_join
+from surveyqa.operators.skew import heavy_from_counts, salted_join
 
 ALERT_COLUMNS = ("row_id", "household_id", "submitted_at", "first_row_id")
 _FIRST_SCHEMA = "household_id string, first_row_id long, is_new boolean"
@@ -70,15 +70,20 @@ class FirstArrivals:
         if not batch_id:
             return None
         stored = self._read(segments(batch_id, self.fan_in)).select("household_id", "first_row_id")
-        some = forms.select("household_id").distinct().limit(LOOKUP_HOUSEHOLDS + 1).collect()
-        if len(some) > LOOKUP_HOUSEHOLDS:
+        ids = forms.select("household_id")
+        # The first forms mostly tell; only a long batch that begins with few households is read in full.
+        some = ids.take(10 * LOOKUP_HOUSEHOLDS)
+        if len(some) == 10 * LOOKUP_HOUSEHOLDS and len(set(some)) <= LOOKUP_HOUSEHOLDS:
+            some = ids.distinct().limit(LOOKUP_HOUSEHOLDS + 1).collect()
+        found = {r["household_id"] for r in some}
+        if len(found) > LOOKUP_HOUSEHOLDS:
             return stored
-        return stored.where(F.col("household_id").isin([r["household_id"] for r in some]))
+        return stored.where(F.col("household_id").isin(list(found)))
 
     def add(self, firsts: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's households; returns them read back."""
         self._write(firsts, 0, batch_id + 1)
-        return self.spark.read.schema(_FIRST_SCHEMA).parquet(self.folder(0, batch_id + 1))
+        return self.spark.read.schema(f"{_FIRST_SCHEMA}, forms long").parquet(self.folder(0, batch_id + 1))
 
     def merge(self, batch_id: int) -> None:
         """Merge the segments that this batch completes, sorted by household."""
@@ -95,21 +100,28 @@ def first_arrivals(forms: DataFrame, known: DataFrame | None) -> DataFrame:
     """The first form ever received of every household in ``forms``.
 
     ``known`` holds ``household_id, first_row_id`` of households seen before;
-    ``is_new`` marks those it lacks.
+    ``is_new`` marks those it lacks; ``forms`` counts the household's rows in ``forms``.
     """
-    here = forms.groupBy("household_id").agg(F.min(F.struct("submitted_at", "row_id")).alias("_first"))
+    here = forms.groupBy("household_id").agg(
+        F.min(F.struct("submitted_at", "row_id")).alias("_first"), F.count(F.lit(1)).alias("forms"))
     if known is None:
-        return here.select("household_id", F.col("_first.row_id").alias("first_row_id"), F.lit(True).alias("is_new"))
+        return here.select(
+            "household_id", F.col("_first.row_id").alias("first_row_id"), F.lit(True).alias("is_new"), "forms")
     # Inner join first: the batch's few households can be broadcast to the many stored ones.
     seen = known.join(here.select("household_id"), "household_id").withColumnRenamed("first_row_id", "_seen")
     return here.join(seen, "household_id", "left").select(
-        "household_id", F.coalesce("_seen", "_first.row_id").alias("first_row_id"), F.col("_seen").isNull().alias("is_new"))
+        "household_id", F.coalesce("_seen", "_first.row_id").alias("first_row_id"), F.col("_seen").isNull().alias("is_new"), "forms")
 
 
 def duplicate_alerts(forms: DataFrame, firsts: DataFrame) -> DataFrame:
-    """All forms but the first of their household, with that first form's row id."""
-    firsts = firsts.select(F.col("household_id").alias("_key"), "first_row_id")
-    return salted_join(forms, firsts, "household_id", "_key", "inner", null_safe=False).where(
+    """All forms but the first of their household, with that first form's row id.
+
+    ``firsts`` comes from :func:`first_arrivals` of the same forms.  A new
+    household with a single form has no alert and is left out of the join.
+    """
+    heavy = heavy_from_counts(firsts, "household_id", "forms")
+    repeated = firsts.where("NOT is_new OR forms > 1").select(F.col("household_id").alias("_key"), "first_row_id")
+    return salted_join(forms, repeated, "household_id", "_key", "inner", null_safe=False, heavy=heavy).where(
         F.col("row_id") != F.col("first_row_id")).select(*ALERT_COLUMNS)
 
 

@@ -79,6 +79,28 @@ def test_small_batches_skip_files_without_their_households(spark, tmp_path):
     assert scan.metrics().apply("numOutputRows").value() == 5_000
 
 
+def test_a_batch_that_begins_with_one_household_is_read_to_its_end(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SD, "LOOKUP_HOUSEHOLDS", 3)
+    stored = SD.FirstArrivals(spark, str(tmp_path / "firsts"))
+    stored.add(spark.range(9).selectExpr("concat('H', id) household_id", "id first_row_id", "true is_new"), 0)
+    batch = spark.range(0, 50, 1, 1).selectExpr("concat('H', greatest(id, 42) - 42) household_id")
+    assert stored.known(batch, 1).count() == 9
+    assert [r.household_id for r in stored.known(batch.limit(40), 1).collect()] == ["H0"]
+
+
+def test_alerts_read_the_batch_once_and_skip_forms_sent_twice(spark, tmp_path):
+    # Made-up forms: one arrives twice with the same row id, which is no duplicate of itself.
+    rows = [(1, "A", "North", 0, 1), (2, "A", "North", 0, 2), (3, "B", "North", 0, 3), (4, "", "North", 0, 4)]
+    _land(spark, str(tmp_path / "forms"), rows[:1] + rows)
+    forms = spark.read.parquet(str(tmp_path / "forms"))
+    known = spark.createDataFrame([("", 0)], "household_id string, first_row_id long")
+    firsts = SD.FirstArrivals(spark, str(tmp_path / "firsts")).add(SD.first_arrivals(forms, known), 0)
+    found = SD.duplicate_alerts(forms, firsts)
+    assert sorted((r.row_id, r.first_row_id) for r in found.collect()) == [(2, 1), (4, 0)]
+    scans = found._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n").splitlines()
+    assert sum("submitted_at" in scan for scan in scans) == 1
+
+
 def test_running_coverage_counts_late_forms_on_their_day(spark):
     root = tempfile.mkdtemp(prefix="surveyqa-stream-")
     landing, out, ckpt = (os.path.join(root, x) for x in ("landing", "out", "ckpt"))
