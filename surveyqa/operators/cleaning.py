@@ -60,6 +60,28 @@ def flag_duplicates(df: DataFrame, key: str = KEY, salt_from: str = "row_id") ->
     return joined.select(*[F.col(c) for c in df.columns], flag)
 
 
+def flag_in_household_order(
+    df: DataFrame, lga: str | Column | None = None, key: str = KEY, order: str = "row_id"
+) -> DataFrame:
+    """Rows of one LGA, or all, flagged by :func:`flag_duplicates` and sorted by :func:`household_order`.
+
+    Flagging and then sorting would shuffle whole rows twice.  Here only keys
+    and row numbers are flagged, over the whole table; each flagged row adds a
+    mark that sorts next to it, so whole rows are shuffled once, for the sort.
+    """
+    narrow = df.select(*dict.fromkeys([key, order, "lga"]))
+    marks = filter_lga(flag_duplicates(narrow, key, order), lga).where("is_duplicate").select(
+        key, order, F.lit(True).alias("_mark"))
+    both = filter_lga(df, lga).unionByName(marks, allowMissingColumns=True)
+    ranges = both.repartitionByRange(*household_order(key, order)).withColumn("_missing", F.col(key).isNull())
+    # A row and its mark form a group of their own, so a frequent key makes no large group.
+    # The window sorts by these columns, which is household order; the sort after it is free.
+    place = ["_missing", key, order]
+    marked = F.coalesce(F.max("_mark").over(Window.partitionBy(*place)), F.lit(False))
+    flagged = ranges.withColumn("is_duplicate", marked).where("_mark IS NULL")
+    return flagged.sortWithinPartitions(*place).select(*df.columns, "is_duplicate")
+
+
 def duplicates_only(df: DataFrame, lga: str | Column | None = None, key: str = KEY) -> DataFrame:
     """Flagged rows of one LGA (flags set over the whole table first)."""
     return filter_lga(flag_duplicates(df, key), lga).where(F.col("is_duplicate"))
@@ -202,12 +224,17 @@ def estimated_households(sketches: DataFrame, groups: Sequence[str]) -> DataFram
         F.coalesce(merged, F.lit(0)).cast("double").alias("households_estimate"))
 
 
-def clean_submissions(df: DataFrame, key: str = KEY) -> DataFrame:
+def clean_submissions(
+    df: DataFrame, key: str = KEY, lga: str | Column | None = None, in_order: bool = False
+) -> DataFrame:
     """Label every row, flag repeated ids, and put ``is_duplicate`` first.
 
-    No row is removed and every input column passes through unchanged.
+    No row is removed and every input column passes through unchanged.  With
+    ``lga`` only its rows are kept (flags set over the whole table first);
+    with ``in_order`` they are sorted by :func:`household_order`.
     """
-    flagged = village_label(flag_duplicates(df, key))
+    flagged = flag_in_household_order(df, lga, key) if in_order else filter_lga(flag_duplicates(df, key), lga)
+    flagged = village_label(flagged)
     rest = [c for c in flagged.columns if c not in ("is_duplicate", "village_label")]
     return flagged.select("is_duplicate", "village_label", *rest)
 

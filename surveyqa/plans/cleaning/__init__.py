@@ -155,7 +155,7 @@ def clean_submissions(
     total, valid and duplicate counts.  Returns the cleaned table read back.
     """
     df = read_path(spark, submissions_path, "submissions")
-    cleaned = K.filter_lga(K.clean_submissions(df), lga).orderBy(*K.household_order())
+    cleaned = K.clean_submissions(df, lga=lga, in_order=True)
     cleaned.write.mode("errorifexists").parquet(f"{out_dir}/cleaned")
     stored = spark.read.parquet(f"{out_dir}/cleaned")
     K.coverage_counts(stored).write.mode("errorifexists").parquet(f"{out_dir}/coverage")

@@ -138,6 +138,24 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_cleaning_in_household_order_shuffles_whole_rows_once(spark):
+    s = read_table(spark, tables_dir("sf0.001"), "submissions")
+    lines = _plan(K.clean_submissions(s, in_order=True)).splitlines()
+    below = [after for line, after in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
+    assert below and not any("submission_uuid" in line for line in below)
+
+
+def test_cleaning_in_household_order_equals_flagging_then_sorting(spark):
+    # Made-up ids: missing, empty and repeated ones, and a row that comes twice.
+    rows = [(i, hh, lga, "V") for i, (hh, lga) in enumerate(
+        [("B", "X"), (None, "X"), ("A", "Y"), ("", "X"), ("b", None), ("A", "X"), (None, "Y"), ("C", "X")])]
+    df = spark.createDataFrame(rows + rows[-1:], "row_id long, household_id string, lga string, village string")
+    for lga in (None, "X"):
+        want = K.filter_lga(K.clean_submissions(df), lga).orderBy(*K.household_order()).collect()
+        assert K.clean_submissions(df, lga=lga, in_order=True).collect() == want
+    assert not K.clean_submissions(df.where("false"), in_order=True).collect()
+
+
 def test_ward_positions_are_numbered_within_blocks(spark):
     from surveyqa.operators import deployment as Dp
 
